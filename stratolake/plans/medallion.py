@@ -48,18 +48,23 @@ def bronze_rows(
     order_cols: list[str] | None = None,
     extracted_at: datetime | str | None = None,
     id_col: str = "payload_id",
+    carry: list[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Expanded payload rows in Bronze form, and the quarantined payload rows.
 
     ``_ingest_seq`` follows ``order_cols`` then the step; malformed payloads
-    are quarantined whole and contribute no rows.
+    are quarantined whole and contribute no rows. With ``carry``, those payload
+    columns and the payload id and step are kept in front of the Bronze columns.
     """
     order_cols = list(order_cols or PAYLOAD_ORDER)
     source = payloads if id_col == "payload_id" else payloads.withColumnRenamed(id_col, "payload_id")
     order = ["payload_id" if c == id_col else c for c in order_cols]
     slotted = payload_slots(source, order)
-    rows, rejected = expand_with_quarantine(slotted, extra=["_slot"])
+    carried = list(carry or [])
+    rows, rejected = expand_with_quarantine(slotted, extra=["_slot", *carried])
+    leading = [*carried, "payload_id", "step"] if carry is not None else []
     bronze = rows.select(
+        *leading,
         ingest_sequence().alias("_ingest_seq"),
         "date",
         *FORECAST_VARIABLES,
