@@ -35,6 +35,7 @@ def build_local_session(cores: int = 8, app_name: str = "stratolake") -> SparkSe
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.driver.memory", "8g")
         .getOrCreate()

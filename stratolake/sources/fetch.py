@@ -67,7 +67,8 @@ def fetch_forecasts(
         for batch in batches:
             rows = []
             for request in batch.to_dict("records"):
-                variables = list(request.get("variables") or FORECAST_VARIABLES)
+                requested = request.get("variables")
+                variables = list(FORECAST_VARIABLES) if requested is None else [str(v) for v in requested]
                 request["variables"] = variables
                 response = call_with_retries(transport, request, retries, backoff)
                 series = [list(response["series"][variables.index(v)]) for v in FORECAST_VARIABLES]

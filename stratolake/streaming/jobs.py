@@ -16,14 +16,26 @@ from stratolake.plans import incremental, medallion
 from stratolake.schemas import FORECAST_PAYLOADS, PAYLOAD_BODIES, RAW_WEATHER
 from stratolake.sources import bodies
 from stratolake.sources.lake import Lake
-from stratolake.sources.tables import table_path
 
 REVISION_ALERT_THRESHOLD = 5.0
 DEFAULT_FILES_PER_TRIGGER = 1
 
 
-def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+def file_stream(
+    spark: SparkSession, folder: str, pattern: str, schema, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+) -> DataFrame:
+    """Files of ``folder`` whose names match ``pattern``, as a stream with a declared schema."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("pathGlobFilter", pattern)
+        .parquet(folder)
+    )
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """A landed table folder's ``<name>.parquet`` files as a stream."""
+    return file_stream(spark, data_dir, f"{name}.parquet", schema)
 
 
 def run_to_completion(writer, checkpoint: str) -> None:
@@ -66,7 +78,7 @@ def stream_payload_ingest(lake: Lake, source: DataFrame) -> None:
 
 def streaming_payload_ingest(spark: SparkSession, data_dir: str, lake_base: str | None = None) -> DataFrame:
     lake = medallion._lake(spark, lake_base, "stream_payloads")
-    stream_payload_ingest(lake, file_stream(spark, table_path(data_dir, "forecast_payloads"), FORECAST_PAYLOADS))
+    stream_payload_ingest(lake, table_stream(spark, data_dir, "forecast_payloads", FORECAST_PAYLOADS))
     return lake.read("bronze", "hourly_rows").select(*payload_ops.HOURLY_COLUMNS)
 
 
@@ -81,7 +93,7 @@ def stream_body_ingest(lake: Lake, source: DataFrame) -> None:
 
 def streaming_body_ingest(spark: SparkSession, data_dir: str, lake_base: str | None = None) -> DataFrame:
     lake = medallion._lake(spark, lake_base, "stream_bodies")
-    stream_body_ingest(lake, file_stream(spark, table_path(data_dir, "payload_bodies"), PAYLOAD_BODIES))
+    stream_body_ingest(lake, table_stream(spark, data_dir, "payload_bodies", PAYLOAD_BODIES))
     return lake.read("bronze", "parsed_bodies").select(*bodies.PARSED_COLUMNS)
 
 
@@ -91,7 +103,7 @@ def streaming_body_ingest(spark: SparkSession, data_dir: str, lake_base: str | N
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     medallion.configure(spark)
-    return file_stream(spark, table_path(data_dir, "raw_weather"), RAW_WEATHER)
+    return table_stream(spark, data_dir, "raw_weather", RAW_WEATHER)
 
 
 def stream_silver_upsert(lake: Lake, source: DataFrame, refresh_summary: bool = False) -> None:
@@ -231,12 +243,13 @@ def _alerts_for_key(key, frames: Iterator[pd.DataFrame], state: GroupState) -> I
     rows = pd.concat(list(frames)).sort_values("_ingest_seq")
     last_seq, last_value = state.get if state.exists else (None, None)
     out = []
-    for row in rows.itertuples(index=False):
-        if last_seq is not None and row._ingest_seq <= last_seq:
+    columns = zip(rows["_ingest_seq"], rows["location"], rows["date"], rows["temperature_2m"], rows["extracted_at"])
+    for seq, location, date, value, extracted_at in columns:
+        if last_seq is not None and seq <= last_seq:
             continue
-        if last_value is not None and abs(row.temperature_2m - last_value) > REVISION_ALERT_THRESHOLD:
-            out.append((row._ingest_seq, row.location, row.date, last_value, row.temperature_2m, row.extracted_at))
-        last_seq, last_value = int(row._ingest_seq), float(row.temperature_2m)
+        if last_value is not None and abs(value - last_value) > REVISION_ALERT_THRESHOLD:
+            out.append((seq, location, date, last_value, value, extracted_at))
+        last_seq, last_value = int(seq), float(value)
     if last_seq is not None:
         state.update((last_seq, last_value))
     yield pd.DataFrame(out, columns=["_ingest_seq", "location", "date", "previous_value", "new_value", "extracted_at"])
