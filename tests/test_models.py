@@ -48,6 +48,10 @@ def test_diurnal_fit_matches_least_squares(spark, small_dir):
         x = np.column_stack([np.ones(len(g)), np.sin(2 * np.pi * h / 24), np.cos(2 * np.pi * h / 24)])
         a, b, c = np.linalg.lstsq(x, g.temperature_2m.astype(float).to_numpy(), rcond=None)[0]
         fit = fits[location]
+        assert fit.n == len(g)
+        if h.nunique() < 3:
+            assert fit.level is None and fit.amplitude is None and fit.peak_hour is None
+            continue
         assert math.isclose(fit.level, a, rel_tol=1e-6, abs_tol=1e-6)
         assert math.isclose(fit.amplitude, math.hypot(b, c), rel_tol=1e-6, abs_tol=1e-6)
 
