@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratolake.operators import climate, models, revisions, series, star
+from stratolake.operators import climate, lateness, models, revisions, series, star
 from stratolake.plans.medallion import SILVER_CTE_SQL, _raw, silver_view
 from stratolake.sources.tables import read_table
 
@@ -140,6 +140,10 @@ def replayed_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.replayed_batch_report(_raw(spark, data_dir))
 
 
+def late_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lateness.late_batch_report(_raw(spark, data_dir))
+
+
 def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.key_uniqueness_check(_raw(spark, data_dir))
 
@@ -429,6 +433,15 @@ GROUP BY location, date, temperature_2m, relative_humidity_2m, precipitation,
          precipitation_probability, weather_code, extracted_at
 HAVING count(*) >= 2"""
 
+LATE_BATCH_REPORT_SQL = """WITH batches AS (
+    SELECT extracted_at, count(*) AS row_count, min(_ingest_seq) AS first_seq, max(_ingest_seq) AS last_seq
+    FROM raw_weather GROUP BY extracted_at
+)
+SELECT late.extracted_at, late.row_count, late.first_seq, count(*) AS overtaken_by
+FROM batches late
+JOIN batches newer ON newer.extracted_at > late.extracted_at AND newer.last_seq < late.first_seq
+GROUP BY late.extracted_at, late.row_count, late.first_seq"""
+
 KEY_UNIQUENESS_CHECK_SQL = """SELECT location, date, count(*) AS row_count,
        count(DISTINCT (temperature_2m, relative_humidity_2m, precipitation,
                        precipitation_probability, weather_code)) AS distinct_versions

@@ -32,6 +32,7 @@ CASES = [
     (r.forecast_revision_count, r.FORECAST_REVISION_COUNT_SQL, ["location", "date"]),
     (r.forecast_revision_spread, r.FORECAST_REVISION_SPREAD_SQL, ["location", "date"]),
     (r.replayed_batch_report, r.REPLAYED_BATCH_REPORT_SQL, ["first_seq"]),
+    (r.late_batch_report, r.LATE_BATCH_REPORT_SQL, ["extracted_at"]),
     (r.key_uniqueness_check, r.KEY_UNIQUENESS_CHECK_SQL, ["location", "date"]),
     (r.location_freshness, r.LOCATION_FRESHNESS_SQL, ["location"]),
     (r.location_name_variants, r.LOCATION_NAME_VARIANTS_SQL, ["normalized_name"]),
