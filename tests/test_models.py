@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stratolake.plans import reports
 from stratolake.plans.medallion import silver_view
@@ -57,11 +58,37 @@ def test_diurnal_fit_matches_least_squares(spark, small_dir):
 
 
 def test_rain_model_beats_majority_on_held_out_rows(spark, small_dir):
+    # An observed write earlier in the session must not break scoring.
+    from pyspark.sql import Observation
+
+    observed = Observation("rows_before_training")
+    spark.range(10).observe(observed, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert observed.get["n"] == 10
     rows = {r.split: r for r in reports.rain_occurrence_model(spark, small_dir).collect()}
     held = rows["held_out"]
     assert held.rows > 0 and held.accuracy >= held.majority_accuracy - 0.01 and held.auc > 0.5
 
 
+def test_rain_margin_matches_pipeline_scoring(spark, small_dir):
+    from stratolake.operators import models
+
+    silver = silver_view(spark, small_dir)
+    model, _ = models.rain_occurrence_model(silver)
+    from pyspark.ml.linalg import Vectors
+
+    scaler, classifier = model.stages[1], model.stages[2]
+    std = scaler.std.toArray()
+    scored = models.rain_training_rows(silver).select(*models.RAIN_FEATURES, models.rain_margin(model).alias("m"))
+    checked = 0
+    for row in scored.orderBy(*models.RAIN_FEATURES).limit(200).collect():
+        raw = np.array([row[c] for c in models.RAIN_FEATURES])
+        scaled = np.where(std > 0, raw / np.where(std > 0, std, 1.0), 0.0)
+        expected = float(classifier.predictRaw(Vectors.dense(scaled))[1])
+        assert math.isclose(row.m, expected, rel_tol=1e-9, abs_tol=1e-9)
+        checked += 1
+    assert checked > 0
+
+
 def test_clusters_cover_every_location(spark, small_dir):
     clusters = reports.location_climate_clusters(spark, small_dir).collect()
     names = silver_view(spark, small_dir).where("location IS NOT NULL AND date IS NOT NULL").select("location").distinct().count()
