@@ -30,7 +30,7 @@ from stratolake.llm.shingles import joined_words, run_hashes, word_hashes
 
 WINDOW = 50
 #: Strings of a bucket before it is split by document.
-BUCKET_STRINGS = 2_000
+BUCKET_STRINGS = 500
 
 
 def runs_of_windows(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,7 +38,7 @@ def runs_of_windows(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, n
     words = word_hashes(text)
     if len(words) < window:
         return (np.zeros(0, np.int64),) * 3
-    part = (window + 1) // 2
+    part = max(1, window // 3)
     least, width, size = run_hashes(words, part), 1, window - part + 1
     while width < size:  # minima of twice as many neighbours each time
         step = min(width, size - width)
@@ -50,11 +50,11 @@ def runs_of_windows(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, n
 def _minimisers(window: int):
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, prints, texts = batch.columns
+            keys, texts = batch.columns
             runs = [runs_of_windows(joined_words(t.as_py()), window) for t in texts]
             rows = pa.array(np.repeat(np.arange(len(runs)), [len(m) for m, _, _ in runs]))
             minimisers = np.concatenate([m for m, _, _ in runs])
-            yield pa.RecordBatch.from_arrays([keys.take(rows), prints.take(rows), pa.array(minimisers)], ["key", "print", "minimiser"])
+            yield pa.RecordBatch.from_arrays([keys.take(rows), pa.array(minimisers)], ["key", "minimiser"])
 
     return found
 
@@ -136,16 +136,16 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     texts = docs.where(F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("print"), F.col(text).alias("text")
     )
-    found = texts.mapInArrow(_minimisers(window), "key long, print long, minimiser long")
+    found = texts.select("key", "text").mapInArrow(_minimisers(window), "key long, minimiser long")
     shared = (
         found.groupBy("minimiser")
         .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("strings"))
         .where("low < high")
         .select("minimiser", F.ceil(F.col("strings") / BUCKET_STRINGS).cast("int").alias("parts"))
     )
-    wanted = found.join(shared, "minimiser").groupBy("key", "print").agg(F.collect_set(F.struct("minimiser", "parts")).alias("shared"))
+    wanted = found.join(shared, "minimiser").groupBy("key").agg(F.collect_set(F.struct("minimiser", "parts")).alias("shared"))
     packed = (
-        texts.join(wanted, ["key", "print"])
+        texts.join(wanted, "key")
         .select("key", "print", "text", "shared")
         .mapInArrow(_packed(window), "minimiser long, parts int, key long, print long, first int, words binary")
         .withColumn("part", F.pmod(F.hash("key"), "parts"))
