@@ -6,10 +6,11 @@ texts share a sketch when they have the same shingles in the same order, so
 the chance follows their edit similarity and not just their common content.
 Each of several sketches puts a text into a bucket.
 
-Within a bucket texts are compared with hubs, first the text that most others
-share buckets with, and only texts still without a partner are compared with
-more of the bucket. So a group of thousands of copies costs one comparison for
-each, and every text that has a similar one in its buckets finds one.
+Within a bucket each text is compared with the hub, the text that most others
+share buckets with. Texts that find no partner so are compared with those next
+to them in the order of their other sketches, then with hubs chosen among
+themselves, for as long as this finds partners. So the comparisons grow with
+the number of texts, not with the square of a group of copies.
 
 Candidates are verified by aligning their shingles in order, within a band
 that no pair above the threshold can leave.
@@ -35,8 +36,8 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, texts miss each other in all sketches once in 40,000 times.
 SKETCHES = 20
 SHINGLES_IN_SKETCH = 4
-#: Each round compares with so many times more hubs of a bucket.
-MORE_HUBS = 16
+#: Hubs of each bucket that texts without a partner are compared with in one round.
+HUBS = 4
 
 _FACTORS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -111,7 +112,10 @@ def near_links(sketched: DataFrame, texts: DataFrame, threshold: float = SIMILAR
     ``sketched`` has (key, node, size, buckets), ``texts`` has (key, text).
     """
     nodes = sketched.groupBy("node").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("buckets").alias("buckets"))
-    placed = nodes.select("node", "key", "size", F.explode("buckets").alias("bucket"))
+    # The sketches that follow a bucket's own order its texts: the more of them two share, the closer they stand.
+    following = F.slice(F.concat("buckets", "buckets"), F.col("at") + 2, 3).alias("following")
+    placed = nodes.select("node", "key", "size", "buckets", F.posexplode("buckets").alias("at", "bucket"))
+    placed = placed.select("node", "key", "size", "bucket", following)
     crowded = placed.groupBy("bucket").agg(F.count("*").alias("others")).where("others > 1")
     placed = placed.join(crowded, "bucket").checkpoint()
     fame = placed.groupBy("node").agg(F.sum("others").alias("fame"), F.first("key").alias("key"))
@@ -119,29 +123,38 @@ def near_links(sketched: DataFrame, texts: DataFrame, threshold: float = SIMILAR
         texts.join(fame.select("key"), "key").select("text").mapInArrow(_tokenised, "node binary, tokens binary")
         .join(fame.select("node"), "node").dropDuplicates(["node"]).checkpoint()
     )
-    placed = placed.join(fame.select("node", "fame"), "node").select("bucket", "node", "size", "fame").checkpoint()
-    largest = placed.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
+    placed = placed.join(fame.select("node", "fame"), "node").select("bucket", "node", "size", "fame", "following").checkpoint()
     by_fame = Window.partitionBy("bucket").orderBy(F.desc("fame"), "node")
-    alone, links, seen, hubs = placed, None, 0, 1
-    while seen < largest:
-        chosen = placed.withColumn("place", F.row_number().over(by_fame)).where(F.col("place") <= hubs).where(F.col("place") > seen)
-        chosen = chosen.select("bucket", F.col("node").alias("hub"), F.col("size").alias("hub_size"))
-        within = F.least("size", "hub_size") >= threshold * F.greatest("size", "hub_size") - 1e-9
-        pairs = alone.join(chosen, "bucket").where("node <> hub").where(within)
-        pairs = pairs.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
-        side = lambda name: tokens.select(F.col("node").alias(name), F.col("tokens").alias(f"{name}_tokens"))
-        found = (
-            pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_tokens", "b_tokens")
-            .mapInArrow(_verified(threshold), "a binary, b binary, similarity double")
-            .where("similarity > 0").checkpoint()
-        )
-        links = found if links is None else links.unionByName(found)
+    by_likeness = Window.partitionBy("bucket").orderBy("following", "node")
+    side = lambda name: tokens.select(F.col("node").alias(name), F.col("tokens").alias(f"{name}_tokens"))
+
+    def with_hubs(members: DataFrame, hubs: int) -> DataFrame:
+        chosen = members.withColumn("place", F.row_number().over(by_fame)).where(F.col("place") <= hubs)
+        return members.join(chosen.select("bucket", F.col("node").alias("other"), F.col("size").alias("other_size")), "bucket")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        within = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size") - 1e-9
+        pairs = pairs.where("node <> other").where(within)
+        pairs = pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+        pairs = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_tokens", "b_tokens")
+        return pairs.mapInArrow(_verified(threshold), "a binary, b binary, similarity double").where("similarity > 0").checkpoint()
+
+    def without(members: DataFrame, found: DataFrame) -> DataFrame:
         partnered = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        alone = alone.join(partnered, "node", "left_anti").checkpoint()
-        seen, hubs = hubs, hubs * MORE_HUBS
-        if alone.isEmpty():
-            break
-    return links if links is not None else sketched.sparkSession.createDataFrame([], "a binary, b binary, similarity double")
+        return members.join(partnered, "node", "left_anti").checkpoint()
+
+    links = verified(with_hubs(placed, 1))
+    alone = without(placed, links)
+    beside = [F.struct(f("node").over(by_likeness).alias("other"), f("size").over(by_likeness).alias("other_size")) for f in (F.lag, F.lead)]
+    neighbours = placed.withColumn("beside", F.array(*beside)).select("node", "size", F.explode("beside").alias("beside"))
+    neighbours = neighbours.select("node", "size", "beside.*")
+    found = verified(neighbours.join(alone.select("node").distinct(), "node", "left_semi"))
+    while not found.isEmpty():
+        links, alone = links.unionByName(found), without(alone, found)
+        found = verified(with_hubs(alone, HUBS))
+        hubs = alone.withColumn("place", F.row_number().over(by_fame)).where(F.col("place") > HUBS)
+        alone = hubs.drop("place")  # hubs have met everyone in their bucket
+    return links
 
 
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
