@@ -53,6 +53,7 @@ class Matcher:
     """Finds the notice that a passage of a text is most like."""
 
     def __init__(self, files: int, with_term: dict[str, int]):
+        files = max(1, files)
         self.weight = {t: math.log(1 + files / max(1, with_term.get(t, 0))) for t in _VOCABULARY}
         self.unknown = math.log(1 + files)
         self.rare = {t for t in _VOCABULARY if with_term.get(t, 0) <= max(1, RARE * files)}

@@ -5,8 +5,9 @@ decides it. URLs without a rule are judged by their host: trust starts at
 hosts whose pages rules allow and follows links forward, distrust starts at
 hosts whose pages rules block and follows links backward, to those who link
 there. Both are personalised PageRanks over the host graph. A host is blocked
-when its distrust exceeds both its trust and a threshold of its own, half its
-share of all pages, so a few blocked pages do not condemn a large host.
+when its distrust exceeds both its trust and a threshold of its own: the
+distrust it would start with if blocked pages were spread evenly over all
+pages. So a few blocked pages do not condemn a large host.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def path_of(url: Column) -> Column:
 def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """A struct with the ``rule`` that fits and is longest and its ``verdict``; null if none fits."""
     fits = lambda h, p: ((host == h) | host.endswith(f".{h}")) & path.startswith(p)
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for verdict, h, p in sorted(rules, key=lambda r: len(r[1] + r[2])):
         found = F.when(fits(h, p), F.struct(F.lit(h + p).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(found)
     return found
@@ -108,7 +109,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", ur
     sums = hosts.agg(F.sum("pages"), F.sum("allow"), F.sum("block")).first()
     share = lambda name, total: (F.col(name) / float(total or 1)).alias({"allow": "trust", "block": "distrust"}.get(name, name))
     seeds = hosts.select("host", share("allow", sums[1]), share("block", sums[2]))
-    own = hosts.select("host", (F.col("pages") / float(sums[0] or 1) / 2).alias("threshold"))
+    own = hosts.select("host", ((1 - DAMPING) * F.col("pages") / float(sums[0] or 1)).alias("threshold"))
     ranks = spread(seeds, host_links(pages, url, html))
     blocked = small_side(
         own.join(ranks, "host").where("distrust > trust and distrust > threshold").select("host", F.lit(True).alias("blocked"))
