@@ -45,10 +45,19 @@ class Lake:
         name: str,
         partition_by: list[str] | None = None,
         mode: str = "overwrite",
+        only_written_partitions: bool = False,
     ) -> str:
-        """Write a snapshot (default) or append; returns the path written."""
+        """Write a snapshot (default) or append; returns the path written.
+
+        A snapshot replaces the whole table, or with ``only_written_partitions``
+        just the partitions that the frame has rows for.
+        """
         path = self.path(layer, name)
-        writer = df.write.mode(mode)
+        if partition_by and mode == "overwrite":
+            # Rows of a partition meet in few tasks, so that it gets few files; large ones are split.
+            df = df.hint("rebalance", *partition_by)
+        replaced = "dynamic" if only_written_partitions else "static"
+        writer = df.write.mode(mode).option("partitionOverwriteMode", replaced)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -34,7 +34,12 @@ def file_stream(
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """A landed table folder's ``<name>.parquet`` files as a stream."""
+    """The table ``<name>.parquet`` as a stream, whether it is one file or a folder of part files."""
+    path = f"{data_dir}/{name}.parquet"
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return file_stream(spark, path, "*.parquet", schema)
     return file_stream(spark, data_dir, f"{name}.parquet", schema)
 
 

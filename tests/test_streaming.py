@@ -64,3 +64,13 @@ def test_streaming_daily_summary_equals_batch(spark, small_dir, lake_dir):
     assert_same_rows(jobs.streaming_daily_summary(spark, small_dir, lake_base=lake_dir), sql, small_dir,
                      ["date_key", "location_name"])
 
+
+
+def test_a_table_of_part_files_streams_like_one_file(spark, small_dir, tmp_path):
+    rows = spark.read.parquet(f"{small_dir}/raw_weather.parquet").limit(600)
+    rows.repartition(3).write.parquet(f"{tmp_path}/parts/raw_weather.parquet")
+    streamed = jobs.table_stream(spark, f"{tmp_path}/parts", "raw_weather", rows.schema)
+    writer = streamed.writeStream.format("parquet").option("path", f"{tmp_path}/out")
+    jobs.run_to_completion(writer, f"{tmp_path}/checkpoint")
+    jobs.run_to_completion(writer, f"{tmp_path}/checkpoint")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 600
