@@ -186,7 +186,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", thresh
 def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """The documents that ``near_groups`` keeps, with all their columns.
 
-    Rows are told apart by key and text; exact repeats of a row that stays all stay.
+    Keys should be unique: rows that repeat a key go or stay together.
     """
     groups = near_groups(docs, key, text, threshold)
     dropped = groups.where(~F.col("kept") & ~F.col(key).eqNullSafe(F.col("group_id"))).select(key).distinct()
