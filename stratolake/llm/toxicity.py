@@ -90,12 +90,27 @@ def norms(found: Sequence[str]) -> np.ndarray:
     return np.sqrt(np.maximum(np.bincount(keys // CODES**3, weights**2, len(found)), 1e-12))
 
 
-def _profile(word: str) -> np.ndarray:
-    """The word's triples as a table, so that products with it are kernel values."""
-    table = np.zeros(CODES**3)
-    for _, triple, weight in _triples([word]):
-        np.add.at(table, triple, weight)
-    return table / np.sqrt(max(1e-12, float(table @ table)))
+def _profiles(landmarks: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each triple stands in the profiles (0 if no landmark has it), and a profile of unit length for each landmark."""
+    places = np.zeros(CODES**3, np.int32)
+    parts = list(_triples(landmarks))
+    known = np.unique(np.concatenate([triple for _, triple, _ in parts]))
+    places[known] = np.arange(1, len(known) + 1)
+    profiles = np.zeros((len(landmarks), len(known) + 1))
+    for owner, triple, weight in parts:
+        np.add.at(profiles, (owner, places[triple]), weight)
+    return places, profiles / np.sqrt(np.maximum(1e-12, (profiles**2).sum(1)))[:, None]
+
+
+def _likeness(found: Sequence[str], places: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """The kernel of each word with each landmark, where words count as being of unit length."""
+    sums = np.zeros((len(profiles), len(found)))
+    for owner, triple, weight in _triples(found):
+        at = places[triple]
+        owner, at = owner[at > 0], at[at > 0]
+        for total, profile in zip(sums, profiles):
+            total += weight * np.bincount(owner, profile[at], len(found))
+    return (sums / norms(found)).T
 
 
 def fit_words(counts: dict[str, int], clean: list[str]) -> tuple[np.ndarray, float]:
@@ -105,10 +120,10 @@ def fit_words(counts: dict[str, int], clean: list[str]) -> tuple[np.ndarray, flo
     """
     toxic = list(counts)
     landmarks = toxic[: LANDMARKS // 2] + clean[: LANDMARKS // 2]
-    profiles = [_profile(w) for w in landmarks]
-    found, length = toxic + clean, norms(toxic + clean)
-    kernel = np.stack([products(found, p) for p in profiles], 1) / length[:, None]
-    values, vectors = np.linalg.eigh(np.stack([products(landmarks, p) for p in profiles], 1) / norms(landmarks)[:, None])
+    places, profiles = _profiles(landmarks)
+    found = toxic + clean
+    kernel = _likeness(found, places, profiles)
+    values, vectors = np.linalg.eigh(_likeness(landmarks, places, profiles))
     root = vectors / np.sqrt(np.maximum(values, 1e-3))
     x = np.column_stack([kernel @ root, np.ones(len(found))])
     y = np.where(np.arange(len(found)) < len(toxic), 1.0, -1.0)
@@ -120,7 +135,7 @@ def fit_words(counts: dict[str, int], clean: list[str]) -> tuple[np.ndarray, flo
         inside = y * (x @ w) < 1
         weighted = x[inside] * cost[inside, None]
         w = np.linalg.solve(weighted.T @ x[inside] + np.diag(ridge), weighted.T @ y[inside])
-    return np.stack(profiles, 1) @ (root @ w[:-1]), float(w[-1])
+    return ((root @ w[:-1]) @ profiles)[places], float(w[-1])
 
 
 def _pieces(text: str | None) -> Iterator[str]:
