@@ -19,12 +19,13 @@ from stratolake.operators import conform, star
 from stratolake.operators.landing import ingest_sequence, payload_slots
 from stratolake.operators.payloads import expand_with_quarantine
 from stratolake.schemas import FORECAST_VARIABLES, GOLD_TABLES, SILVER
-from stratolake.session import configure, scratch_path
-from stratolake.sources.lake import BRONZE_TABLE, SILVER_TABLE, Lake
-from stratolake.sources.tables import read_table
+from stratolake.session import checkpoint_root, configure, scratch_path
+from stratolake.sources.lake import BRONZE_TABLE, SILVER_TABLE, Lake, guarded_read
+from stratolake.sources.tables import read_table, table_path
 
 BRONZE_COLUMNS = ("_ingest_seq", "date", *FORECAST_VARIABLES, "location", "extracted_at")
 PAYLOAD_ORDER = ["fetched_at", "payload_id"]
+LOAD_COUNTS = ("bronze", "load_counts")
 
 
 @dataclass
@@ -71,6 +72,7 @@ def bronze_rows(
         "location",
         load_time(extracted_at).alias("extracted_at"),
     )
+    rejected = rejected.drop("_slot")
     if id_col != "payload_id":
         rejected = rejected.withColumnRenamed("payload_id", id_col)
     return bronze, rejected
@@ -85,12 +87,18 @@ def land_bronze(
 ) -> LoadReport:
     """Bronze load: replace the Bronze snapshot with the expanded payload rows.
 
-    Rejected payloads go to ``quarantine/payloads``; the row count of the
-    load is observed by the write itself.
+    Rejected payloads go to ``quarantine/payloads``. The writes observe how many
+    rows were landed and rejected, which adds a row to ``bronze/load_counts``.
     """
     bronze, rejected = bronze_rows(payloads, order_cols, extracted_at, id_col)
     quarantined = lake.write_counted(rejected, "quarantine", "payloads")
     rows = lake.write_counted(bronze, *BRONZE_TABLE)
+    counts = lake.spark.range(1).select(
+        load_time(None).alias("loaded_at"),
+        F.lit(rows).cast("long").alias("row_count"),
+        F.lit(quarantined).cast("long").alias("rejected_payloads"),
+    )
+    lake.write(counts, *LOAD_COUNTS, mode="append")
     return LoadReport(lake.path(*BRONZE_TABLE), rows, quarantined)
 
 
@@ -151,6 +159,7 @@ def refresh_from_payloads(
 
 def _lake(spark: SparkSession, base: str | None, purpose: str) -> Lake:
     configure(spark)
+    checkpoint_root(spark)  # merges checkpoint what they rewrite
     return Lake(spark, base or scratch_path(spark, purpose))
 
 
@@ -189,18 +198,26 @@ def bronze_load(
 def silver_refresh(spark: SparkSession, data_dir: str, lake_base: str | None = None) -> DataFrame:
     """Refresh Silver from the landed Bronze table and return the written snapshot."""
     lake = _lake(spark, lake_base, "silver_refresh")
-    refresh_silver(lake, _raw(spark, data_dir))
+    refresh_silver(lake, guarded_read(spark, "bronze", table_path(data_dir, "raw_weather")))
     return read_silver(lake)
 
 
-def dim_location_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location dimension over Silver."""
-    return star.dim_location(silver_view(spark, data_dir))
+def _published(lake: Lake, frame: DataFrame, name: str) -> DataFrame:
+    """The frame, written as a Gold table and read back."""
+    lake.write(frame, "gold", name)
+    return lake.read("gold", name)
+
+
+def dim_location_build(spark: SparkSession, data_dir: str, lake_base: str | None = None) -> DataFrame:
+    """Publish the location dimension. Silver keeps every location of Bronze, so Bronze is enough."""
+    rows = conform.conform_schema(_raw(spark, data_dir))
+    return _published(_lake(spark, lake_base, "dim_location"), star.dim_location(rows), "dim_location")
 
 
-def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date dimension over Silver."""
-    return star.dim_date(silver_view(spark, data_dir))
+def dim_date_build(spark: SparkSession, data_dir: str, lake_base: str | None = None) -> DataFrame:
+    """Publish the date dimension. Silver keeps every hour of Bronze, so Bronze is enough."""
+    rows = conform.conform_schema(_raw(spark, data_dir))
+    return _published(_lake(spark, lake_base, "dim_date"), star.dim_date(rows), "dim_date")
 
 
 def _fact_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,14 +226,16 @@ def _fact_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_hourly(silver, locations, locations.count())
 
 
-def fact_hourly_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly fact over Silver and its location dimension."""
-    return _fact_hourly(spark, data_dir)
+def fact_hourly_build(spark: SparkSession, data_dir: str, lake_base: str | None = None) -> DataFrame:
+    """Publish the hourly fact over Silver and its location dimension."""
+    return _published(_lake(spark, lake_base, "fact_hourly"), _fact_hourly(spark, data_dir), "fact_weather_hourly")
 
 
-def fact_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily summary over the hourly fact, in publication order."""
-    return star.sort_daily_summary(star.daily_summary(_fact_hourly(spark, data_dir)))
+def fact_daily_summary(spark: SparkSession, data_dir: str, lake_base: str | None = None) -> DataFrame:
+    """Publish the daily summary over the hourly fact; returned in publication order."""
+    summary = star.sort_daily_summary(star.daily_summary(_fact_hourly(spark, data_dir)))
+    lake = _lake(spark, lake_base, "fact_daily_summary")
+    return star.sort_daily_summary(_published(lake, summary, "fact_weather_daily_summary"))
 
 
 def gold_refresh(spark: SparkSession, data_dir: str, lake_base: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratolake.operators import climate, lateness, models, revisions, series, star
-from stratolake.plans.medallion import SILVER_CTE_SQL, _raw, silver_view
+from stratolake.plans.medallion import SILVER_CTE_SQL, _lake, _raw, silver_view
 from stratolake.sources.tables import read_table
 
 # Cutoff used by the as-of reconstruction when none is given: a UTC clock time
@@ -156,8 +156,12 @@ def location_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.location_name_variants(_raw(spark, data_dir))
 
 
-def unregistered_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revisions.unregistered_locations(_raw(spark, data_dir), read_table(spark, data_dir, "locations"))
+def unregistered_locations(spark: SparkSession, data_dir: str, lake_base: str | None = None) -> DataFrame:
+    """Location texts that no registered name equals; their rows go to ``quarantine/unregistered_rows``."""
+    raw, locations = _raw(spark, data_dir), read_table(spark, data_dir, "locations")
+    lake = _lake(spark, lake_base, "unregistered")
+    lake.write(revisions.unregistered_rows(raw, locations), "quarantine", "unregistered_rows")
+    return revisions.unregistered_locations(lake.read("quarantine", "unregistered_rows"), locations)
 
 
 def forecast_as_of(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

@@ -1,31 +1,29 @@
 """Raw JSON forecast bodies parsed against a fixed payload schema.
 
-The schema is declared, never inferred. A body is accepted when it parses as
-one JSON object whose required fields are present with the declared types;
-Spark's JSON reader turns a mistyped field (such as a quoted integer) into
-null, so "present and typed" is one null check. Rejected bodies keep their id
-and a reason, so accepted plus rejected rows account for every body.
+The types are declared, never inferred. A body is accepted when it is exactly
+one JSON object whose required fields are present with the declared types: a
+quoted number is no number, and text after the object is an error. Rejected
+bodies keep their id and a reason, so accepted plus rejected rows account for
+every body. A number that is missing or mistyped in an optional field is null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
-
-BODY_JSON = StructType(
-    [
-        StructField("location", StringType()),
-        StructField("latitude", DoubleType()),
-        StructField("longitude", DoubleType()),
-        StructField("start_epoch", LongType()),
-        StructField("end_epoch", LongType()),
-        StructField("interval_s", LongType()),
-        StructField("variables", ArrayType(StringType())),
-        StructField("series", ArrayType(ArrayType(DoubleType()))),
-    ]
-)
-REQUIRED_FIELDS = ("location", "start_epoch", "end_epoch", "interval_s", "series")
+
+_NUMBER = r"(BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))"
+#: Each field's type in the result, and a pattern of the types that its JSON value may have.
+FIELDS = {
+    "location": ("string", "STRING"),
+    "latitude": ("double", _NUMBER),
+    "longitude": ("double", _NUMBER),
+    "start_epoch": ("bigint", "BIGINT"),
+    "end_epoch": ("bigint", "BIGINT"),
+    "interval_s": ("bigint", "BIGINT"),
+    "series": ("array<array<double>>", rf"ARRAY<(VOID|ARRAY<(VOID|{_NUMBER})>)>"),
+}
+OPTIONAL_FIELDS = ("latitude", "longitude")
 
 NULL_BODY = "null_body"
 MALFORMED = "malformed"
@@ -37,31 +35,43 @@ PARSED_COLUMNS = (
 )
 
 
+def _single_value(body: Column) -> Column:
+    """The body as a variant; null unless it is exactly one JSON value.
+
+    The parser stops at the end of the first value. Only a single value can be
+    followed by both the end of an array and the end of an object.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.body", "variant"))
+
+
+def _field(name: str) -> Column:
+    kind, pattern = FIELDS[name]
+    value = F.try_variant_get("_json", f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(value).rlike(f"^{pattern}$"), F.try_variant_get("_json", f"$.{name}", kind))
+
+
 def _parse(bodies: DataFrame) -> DataFrame:
-    parsed = F.from_json(F.col("body"), BODY_JSON, {"mode": "PERMISSIVE"})
-    return bodies.select("body_id", "received_at", F.col("body").isNull().alias("_null_body"), parsed.alias("_json"))
-
-
-def _reason() -> F.Column:
-    json = F.col("_json")
-    any_field = F.lit(False)
-    for field in BODY_JSON.fieldNames():
-        any_field = any_field | json[field].isNotNull()
-    required = F.lit(True)
-    for field in REQUIRED_FIELDS:
-        required = required & json[field].isNotNull()
+    parsed = bodies.select("body_id", "received_at", "body", _single_value(F.col("body")).alias("_json"))
+    return parsed.select("*", *[_field(name).alias(name) for name in FIELDS])
+
+
+def _reason() -> Column:
+    missing = F.exists("series", lambda values: values.isNull())
+    for name in FIELDS:
+        if name not in OPTIONAL_FIELDS:
+            missing = missing | F.col(name).isNull()
     return (
-        F.when(F.col("_null_body"), F.lit(NULL_BODY))
-        .when(json.isNull() | ~any_field, F.lit(MALFORMED))
-        .when(~required, F.lit(MISSING_FIELD))
+        F.when(F.col("body").isNull(), F.lit(NULL_BODY))
+        .when(F.col("_json").isNull() | ~F.col("body").rlike(r"^\s*\{"), F.lit(MALFORMED))
+        .when(missing, F.lit(MISSING_FIELD))
     )
 
 
 def scan_bodies(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed payload rows, rejected bodies with ``body_id`` and ``reason``)."""
     tagged = _parse(bodies).withColumn("_reason", _reason())
-    good = tagged.where(F.col("_reason").isNull()).select(
-        "body_id", "received_at", *[F.col("_json")[c].alias(c) for c in PARSED_COLUMNS[2:]]
-    )
+    good = tagged.where(F.col("_reason").isNull()).select(*PARSED_COLUMNS)
     rejected = tagged.where(F.col("_reason").isNotNull()).select("body_id", F.col("_reason").alias("reason"))
     return good, rejected

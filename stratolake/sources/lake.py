@@ -28,6 +28,17 @@ class LayerMissingError(FileNotFoundError):
         self.path = path
 
 
+def guarded_read(spark: SparkSession, layer: str, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The table at ``path``; if it is absent, an error that names the layer."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            raise LayerMissingError(layer, path) from error
+        raise
+
+
 class Lake:
     """Paths, snapshot writes and guarded reads under one base URI."""
 
@@ -76,19 +87,9 @@ class Lake:
         except AnalysisException:
             return False
 
-    def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, layer: str, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table, raising :class:`LayerMissingError` naming the layer if absent."""
-        path = self.path(layer, name)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        try:
-            df = reader.parquet(path)
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-                raise LayerMissingError(layer, path) from error
-            raise
-        return df
+        return guarded_read(self.spark, layer, self.path(layer, name), schema)
 
     def replace(self, df: DataFrame, layer: str, name: str, **kwargs) -> str:
         """Overwrite a table with a frame that may depend on that same table.

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stratolake.functions.numeric import is_finite_value
 from stratolake.functions.time import date_key, utc_clock_time
@@ -235,52 +231,51 @@ def streaming_late_row_drop(spark: SparkSession, data_dir: str, lake_base: str |
 
 
 # ---------------------------------------------------------------------------
-# Revision alerts with per-key state.
-
-ALERT_SCHEMA = (
-    "_ingest_seq bigint, location string, date timestamp, previous_value double, new_value double, "
-    "extracted_at timestamp_ntz"
-)
-ALERT_STATE_SCHEMA = "last_seq bigint, last_value double"
-
-
-def _alerts_for_key(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(frames)).sort_values("_ingest_seq")
-    last_seq, last_value = state.get if state.exists else (None, None)
-    out = []
-    columns = zip(rows["_ingest_seq"], rows["location"], rows["date"], rows["temperature_2m"], rows["extracted_at"])
-    for seq, location, date, value, extracted_at in columns:
-        if last_seq is not None and seq <= last_seq:
-            continue
-        if last_value is not None and abs(value - last_value) > REVISION_ALERT_THRESHOLD:
-            out.append((seq, location, date, last_value, value, extracted_at))
-        last_seq, last_value = int(seq), float(value)
-    if last_seq is not None:
-        state.update((last_seq, last_value))
-    yield pd.DataFrame(out, columns=["_ingest_seq", "location", "date", "previous_value", "new_value", "extracted_at"])
-
-
-def revision_alerts(source: DataFrame) -> DataFrame:
-    """Alerts when an hour's temperature moves by more than the threshold from
-    the value landed before it; state per (location, date) holds the last one.
-
-    Rows of a key are taken in landing order; a row whose sequence is not
-    above the state's is a replay and raises nothing.
+# Revision alerts over the values landed so far, kept by day.
+
+REVISIONS_BY_DAY = ("gold", "temperature_revisions_by_day")
+
+
+def merge_revisions(lake: Lake, batch: DataFrame) -> None:
+    """Add a batch of Bronze rows to the stored temperatures, each with the value landed before it.
+
+    The days of the batch are rewritten, so rows may arrive in any order, and a
+    replayed batch changes nothing.
     """
-    rows = source.where(
+    values = batch.where(
         F.col("location").isNotNull() & F.col("date").isNotNull() & is_finite_value(F.col("temperature_2m"))
-    ).select("_ingest_seq", "location", "date", "temperature_2m", "extracted_at")
-    return rows.groupBy("location", "date").applyInPandasWithState(
-        _alerts_for_key, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    ).select("_ingest_seq", "location", "date", F.col("temperature_2m").alias("new_value"), "extracted_at")
+    values = values.withColumn("_day", date_key(utc_clock_time(F.col("date"))))
+    if lake.exists(*REVISIONS_BY_DAY):
+        stored = incremental.of_days(lake.read(*REVISIONS_BY_DAY), values)
+        values = stored.drop("previous_value").unionByName(values)
+    # Both steps below work within an hour of a location, so one shuffle serves them.
+    values = values.repartition("location", "date").dropDuplicates(["location", "date", "_ingest_seq"])
+    landed = Window.partitionBy("location", "date").orderBy("_ingest_seq")
+    values = values.withColumn("previous_value", F.lag("new_value").over(landed))
+    lake.replace(values, *REVISIONS_BY_DAY, partition_by=["_day"], only_written_partitions=True)
+
+
+def revision_alerts(lake: Lake) -> DataFrame:
+    """Stored temperatures that differ by more than the threshold from the value landed before."""
+    schema = (
+        "_ingest_seq bigint, location string, date timestamp, previous_value double, new_value double, "
+        "extracted_at timestamp_ntz"
+    )
+    if not lake.exists(*REVISIONS_BY_DAY):
+        return lake.spark.createDataFrame([], schema)
+    moved = F.abs(F.col("new_value") - F.col("previous_value")) > REVISION_ALERT_THRESHOLD
+    return lake.read(*REVISIONS_BY_DAY).where(moved).select(
+        "_ingest_seq", "location", "date", "previous_value", "new_value", "extracted_at"
     )
 
 
-def streaming_revision_alerts(spark: SparkSession, data_dir: str, lake_base: str | None = None) -> DataFrame:
-    lake = medallion._lake(spark, lake_base, "stream_alerts")
-    alerts = revision_alerts(_raw_stream(spark, data_dir))
-    writer = alerts.writeStream.outputMode("append").foreachBatch(
-        _batch_writer(lake, "gold", "revision_alerts", lambda b: {("gold", "revision_alerts"): b})
-    )
+def stream_revisions(lake: Lake, source: DataFrame) -> None:
+    writer = source.writeStream.foreachBatch(lambda batch, _: merge_revisions(lake, batch))
     run_to_completion(writer, lake.path("_checkpoints", "revision_alerts"))
-    return _read_batches(lake, "gold", "revision_alerts", ALERT_SCHEMA)
 
+
+def streaming_revision_alerts(spark: SparkSession, data_dir: str, lake_base: str | None = None) -> DataFrame:
+    lake = medallion._lake(spark, lake_base, "stream_alerts")
+    stream_revisions(lake, _raw_stream(spark, data_dir))
+    return revision_alerts(lake)

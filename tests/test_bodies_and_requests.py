@@ -33,6 +33,22 @@ def test_body_scan_accepts_and_rejects(spark):
     assert set(reasons) == {1, 2, 3, 4, 5}
 
 
+def test_bodies_with_other_types_or_more_text_are_rejected(spark):
+    # Made-up bodies, each with one fault.
+    body = '{"location": %s, "start_epoch": 0, "end_epoch": 7200, "interval_s": 3600, "series": %s}'
+    plain = body % ('"A"', "[[1, 2.5], [null], []]")
+    wrong = [body % (location, "[[1]]") for location in ("5", "true", '{"a": 1}', "null", '["A"]')]
+    wrong += [body % ('"A"', series) for series in ("[[1], null]", '[["NaN"]]', "[[NaN]]", "[1]", "[[[1]]]", "{}", '[[1], "x"]', "[[true]]")]
+    wrong += [plain + end for end in (" x", plain, "]", "}", ",", "," + plain, "] x", "} x")]
+    wrong += [plain.replace('"', "'"), "[" + plain + "]", "7", "", "{}"]
+    rows = [(i, RECEIVED, "made-up", b) for i, b in enumerate([plain, plain.replace('"A"', '"A", "latitude": "1"'), *wrong])]
+    good, rejected = bodies.scan_bodies(spark.createDataFrame(rows, PAYLOAD_BODIES))
+    parsed = sorted(good.collect())
+    assert [r.body_id for r in parsed] == [0, 1] and parsed[1].latitude is None
+    assert parsed[0].series == [[1.0, 2.5], [None], []]
+    assert rejected.count() == len(wrong)
+
+
 def test_every_body_accounted_for(spark, odd_dir, lake_dir):
     from stratolake.sources.lake import Lake
     from stratolake.sources.tables import read_table

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from stratolake.plans import medallion as m
+from stratolake.plans import reports
+from stratolake.sources.lake import Lake, LayerMissingError
 from tests.oracle import assert_same_rows
 
 
@@ -46,3 +48,28 @@ def test_summary_written_in_order(spark, small_dir, lake_dir):
     keys = [(r.date_key, r.location_key) for r in m.read_daily_summary(lake).select("date_key", "location_key").collect()]
     as_sortable = [((k is not None, k or 0), loc) for k, loc in keys]
     assert as_sortable == sorted(as_sortable)
+
+
+def test_dimensions_and_facts_are_published(spark, small_dir, lake_dir):
+    lake = Lake(spark, lake_dir)
+    jobs = {
+        "dim_location": m.dim_location_build,
+        "dim_date": m.dim_date_build,
+        "fact_weather_hourly": m.fact_hourly_build,
+        "fact_weather_daily_summary": m.fact_daily_summary,
+    }
+    for name, job in jobs.items():
+        assert job(spark, small_dir, lake_base=lake_dir).count() == lake.read("gold", name).count() > 0
+
+
+def test_loads_are_counted_and_a_missing_input_names_its_layer(spark, small_dir, lake_dir, tmp_path):
+    rows = m.bronze_load(spark, small_dir, lake_base=lake_dir).count()
+    assert [r.row_count for r in Lake(spark, lake_dir).read(*m.LOAD_COUNTS).collect()] == [rows]
+    with pytest.raises(LayerMissingError, match="Bronze"):
+        m.silver_refresh(spark, str(tmp_path), lake_base=lake_dir)
+
+
+def test_rows_of_unregistered_locations_are_quarantined(spark, small_dir, lake_dir):
+    unknown = reports.unregistered_locations(spark, small_dir, lake_base=lake_dir)
+    quarantined = Lake(spark, lake_dir).read("quarantine", "unregistered_rows").count()
+    assert sum(r.row_count for r in unknown.collect()) == quarantined > 0

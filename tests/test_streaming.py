@@ -59,6 +59,25 @@ def test_revision_alerts_against_brute_force(spark, small_dir, lake_dir):
     assert got == expected
 
 
+def test_later_rows_that_arrive_first_correct_the_alerts(spark, lake_dir):
+    from datetime import datetime
+
+    from stratolake.sources.lake import Lake
+
+    hour, lake = datetime(2024, 5, 1, 12), Lake(spark, lake_dir)
+    landed = lambda *rows: spark.createDataFrame(
+        [(seq, "A", hour, value, hour) for seq, value in rows],
+        "_ingest_seq long, location string, date timestamp, temperature_2m double, extracted_at timestamp_ntz",
+    )
+    alerts = lambda: [(r._ingest_seq, r.previous_value) for r in jobs.revision_alerts(lake).orderBy("_ingest_seq").collect()]
+    assert alerts() == []
+    jobs.merge_revisions(lake, landed((4, 20.0), (1, 10.0)))
+    assert alerts() == [(4, 10.0)]
+    jobs.merge_revisions(lake, landed((3, 18.0), (2, None)))
+    jobs.merge_revisions(lake, landed((3, 18.0)))
+    assert alerts() == [(3, 10.0)]
+
+
 def test_streaming_daily_summary_equals_batch(spark, small_dir, lake_dir):
     sql = f"WITH {reports.SUMMARY_BY_NAME_CTE_SQL} SELECT * FROM summary"
     assert_same_rows(jobs.streaming_daily_summary(spark, small_dir, lake_base=lake_dir), sql, small_dir,
