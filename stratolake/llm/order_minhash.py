@@ -7,10 +7,10 @@ the chance follows their edit similarity and not just their common content.
 Each of several sketches puts a text into a bucket.
 
 Within a bucket each text is compared with the hub, the text that most others
-share buckets with. Texts that find no partner so are compared with those next
-to them in the order of their other sketches, then with hubs chosen among
-themselves, for as long as this finds partners. So the comparisons grow with
-the number of texts, not with the square of a group of copies.
+share buckets with. That joins most copies. Then the texts of each bucket that
+are not in its largest group meet all texts of other groups there, block by
+block, so every two texts that share a bucket end in one group or have been
+compared. Only pairs that are already in one group are left out.
 
 Candidates are verified by aligning their shingles in order, within a band
 that no pair above the threshold can leave.
@@ -21,10 +21,12 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
@@ -36,8 +38,8 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, texts miss each other in all sketches once in 40,000 times.
 SKETCHES = 20
 SHINGLES_IN_SKETCH = 4
-#: Hubs of each bucket that texts without a partner are compared with in one round.
-HUBS = 4
+#: Texts of one block; a task compares two blocks at a time.
+BLOCK = 256
 
 _FACTORS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -106,16 +108,54 @@ def _verified(threshold: float):
     return verified
 
 
+def _linked(nodes: list[bytes], groups: list[bytes], right: np.ndarray, texts: list[np.ndarray], threshold: float) -> Iterator[tuple[bytes, bytes, float]]:
+    """Links between texts of different groups: of the left block with the right one, or among themselves without one."""
+    sizes = np.array([len(t) for t in texts])
+    _, group = np.unique(np.array([g.hex() for g in groups]), return_inverse=True)
+    distinct, ids = np.unique(np.concatenate(texts), return_inverse=True)
+    starts = np.append(0, np.cumsum(sizes))
+    has = np.zeros(len(distinct), bool)
+    for i in np.flatnonzero(~right):
+        first = int(np.argmax(right)) if right.any() else i + 1
+        if first == len(texts) or np.all(group[first:] == group[i]):
+            continue
+        own = ids[starts[i] : starts[i + 1]]
+        has[own] = True
+        common = np.add.reduceat(has[ids[starts[first] :]], starts[first:-1] - starts[first], dtype=np.int64)
+        has[own] = False
+        enough = common >= threshold / (1 + threshold) * (sizes[i] + sizes[first:]) - 1e-9
+        for j in first + np.flatnonzero(enough):
+            if group[i] != group[j] and (similarity := aligned_similarity(texts[i], texts[j], threshold)):
+                group[group == group[j]] = group[i]
+                yield nodes[i], nodes[j], similarity
+
+
+def _compared(threshold: float):
+    """Compares the texts of each cell; rows come sorted by cell, left blocks first."""
+
+    def links(rows: list[tuple]) -> pa.RecordBatch:
+        _, right, nodes, groups, tokens = zip(*rows)
+        texts = [shingles(mixed(np.frombuffer(t, np.uint32).astype(np.uint64)), SHINGLE) for t in tokens]
+        found = list(_linked(nodes, groups, np.array(right), texts, threshold))
+        columns = zip(*found) if found else ([], [], [])
+        types = (pa.binary(), pa.binary(), pa.float64())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["a", "b", "similarity"])
+
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, cell in groupby(rows, itemgetter(0)):
+            yield links(list(cell))
+
+    return compared
+
+
 def near_links(sketched: DataFrame, texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """(a, b, similarity): verified links that join the near copies among distinct texts.
 
     ``sketched`` has (key, node, size, buckets), ``texts`` has (key, text).
     """
     nodes = sketched.groupBy("node").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("buckets").alias("buckets"))
-    # The sketches that follow a bucket's own order its texts: the more of them two share, the closer they stand.
-    following = F.slice(F.concat("buckets", "buckets"), F.col("at") + 2, 3).alias("following")
-    placed = nodes.select("node", "key", "size", "buckets", F.posexplode("buckets").alias("at", "bucket"))
-    placed = placed.select("node", "key", "size", "bucket", following)
+    placed = nodes.select("node", "key", "size", F.explode("buckets").alias("bucket"))
     crowded = placed.groupBy("bucket").agg(F.count("*").alias("others")).where("others > 1")
     placed = placed.join(crowded, "bucket").checkpoint()
     fame = placed.groupBy("node").agg(F.sum("others").alias("fame"), F.first("key").alias("key"))
@@ -123,38 +163,43 @@ def near_links(sketched: DataFrame, texts: DataFrame, threshold: float = SIMILAR
         texts.join(fame.select("key"), "key").select("text").mapInArrow(_tokenised, "node binary, tokens binary")
         .join(fame.select("node"), "node").dropDuplicates(["node"]).checkpoint()
     )
-    placed = placed.join(fame.select("node", "fame"), "node").select("bucket", "node", "size", "fame", "following").checkpoint()
-    by_fame = Window.partitionBy("bucket").orderBy(F.desc("fame"), "node")
-    by_likeness = Window.partitionBy("bucket").orderBy("following", "node")
+    placed = placed.join(fame.select("node", "fame"), "node")
+    hubs = placed.groupBy("bucket").agg(F.max(F.struct("fame", "node", "size")).alias("hub"))
+    placed = placed.join(hubs, "bucket").select("bucket", "node", "size", "others", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"))
+    placed = placed.where("node <> hub").checkpoint()
     side = lambda name: tokens.select(F.col("node").alias(name), F.col("tokens").alias(f"{name}_tokens"))
 
-    def with_hubs(members: DataFrame, hubs: int) -> DataFrame:
-        chosen = members.withColumn("place", F.row_number().over(by_fame)).where(F.col("place") <= hubs)
-        return members.join(chosen.select("bucket", F.col("node").alias("other"), F.col("size").alias("other_size")), "bucket")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        within = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size") - 1e-9
-        pairs = pairs.where("node <> other").where(within)
-        pairs = pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
-        pairs = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_tokens", "b_tokens")
-        return pairs.mapInArrow(_verified(threshold), "a binary, b binary, similarity double").where("similarity > 0").checkpoint()
-
-    def without(members: DataFrame, found: DataFrame) -> DataFrame:
-        partnered = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        return members.join(partnered, "node", "left_anti").checkpoint()
-
-    links = verified(with_hubs(placed, 1))
-    alone = without(placed, links)
-    beside = [F.struct(f("node").over(by_likeness).alias("other"), f("size").over(by_likeness).alias("other_size")) for f in (F.lag, F.lead)]
-    neighbours = placed.withColumn("beside", F.array(*beside)).select("node", "size", F.explode("beside").alias("beside"))
-    neighbours = neighbours.select("node", "size", "beside.*")
-    found = verified(neighbours.join(alone.select("node").distinct(), "node", "left_semi"))
-    while not found.isEmpty():
-        links, alone = links.unionByName(found), without(alone, found)
-        found = verified(with_hubs(alone, HUBS))
-        hubs = alone.withColumn("place", F.row_number().over(by_fame)).where(F.col("place") > HUBS)
-        alone = hubs.drop("place")  # hubs have met everyone in their bucket
-    return links
+    within = F.least("size", "hub_size") >= threshold * F.greatest("size", "hub_size") - 1e-9
+    pairs = placed.where(within).select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_tokens", "b_tokens")
+    links = pairs.mapInArrow(_verified(threshold), "a binary, b binary, similarity double").where("similarity > 0").checkpoint()
+    cells = _cells(placed.where("others > 2").select("bucket", "node"), components(links))
+    cells = cells.join(tokens, "node").select("cell", "right", "node", "component", "tokens")
+    compared = cells.repartition("cell").sortWithinPartitions("cell", "right").mapInArrow(_compared(threshold), links.schema)
+    return links.unionByName(compared.checkpoint())
+
+
+def _cells(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """(cell, right, node, component): pairs of blocks in which all texts of a bucket meet those of other groups.
+
+    The largest group of a bucket has blocks of its own, which do not meet each other.
+    """
+    members = members.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
+    groups = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixture = groups.groupBy("bucket").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("largest")).where("all > largest.n")
+    small = F.col("all") <= BLOCK
+    outer = F.when(small, 1).otherwise(F.ceil((F.col("all") - F.col("largest.n")) / BLOCK))
+    inner = F.when(small, 0).otherwise(F.ceil(F.col("largest.n") / BLOCK))
+    mixture = mixture.select("bucket", F.col("largest.component").alias("largest"), outer.alias("outer"), inner.alias("inner"))
+    inside = (F.col("component") == F.col("largest")) & (F.col("inner") > 0)
+    draw = F.xxhash64("node")
+    block = F.when(inside, F.col("outer") + F.pmod(draw, F.col("inner"))).otherwise(F.pmod(draw, F.col("outer")))
+    met = F.sequence(F.lit(0).cast("long"), F.col("outer") + F.when(inside, 0).otherwise(F.col("inner")) - 1)
+    return (
+        members.join(mixture, "bucket")
+        .select("bucket", "node", "component", block.alias("block"), F.explode(met).alias("other"))
+        .select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), (F.col("block") > F.col("other")).alias("right"), "node", "component")
+    )
 
 
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:

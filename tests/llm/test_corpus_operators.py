@@ -94,6 +94,26 @@ def test_near_copies_share_a_group(docs):
     assert set(order_minhash.without_near_copies(docs).columns) == set(docs.columns)
 
 
+def test_copies_of_an_absent_text_are_grouped_as_brute_force_groups_them(spark, monkeypatch):
+    monkeypatch.setattr(order_minhash, "BLOCK", 40)
+    base, texts = prose(7, 300).split(), []
+    for i in range(200):
+        words, draw = list(base), random.Random(i)
+        for at in draw.sample(range(300), 4):
+            words[at] = f"edit{draw.random()}"
+        texts.append(" ".join(words))
+    hashes = [order_minhash.shingles(order_minhash.word_hashes(t.encode()), order_minhash.SHINGLE) for t in texts]
+    buckets = [set(order_minhash.sketches(h).tolist()) for h in hashes]
+    group = list(range(200))
+    for i in range(200):
+        for j in range(i):
+            if group[i] != group[j] and buckets[i] & buckets[j] and order_minhash.aligned_similarity(hashes[i], hashes[j]):
+                least, other = sorted((group[i], group[j]))
+                group = [least if g == other else g for g in group]
+    found = order_minhash.near_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.group_id for r in found.collect()} == dict(enumerate(group))
+
+
 def test_alignment_counts_shingles_in_order():
     a = np.arange(100, dtype=np.uint64)
     assert order_minhash.aligned_similarity(a, a) == 1
