@@ -1,8 +1,9 @@
 """Licence scan of a file tree.
 
 Every line and every paragraph of a file is compared with known licence
-notices by the cosine of sparse TF-IDF vectors. Terms weigh by how few of all
-files have them. The best match is the file's own licence. What a file named
+notices by the cosine of TF-IDF vectors. Terms weigh by how few of the known
+licences have them, so what is found in a file doesn't depend on the others,
+even if all carry the same notice. The best match is the file's own licence. What a file named
 like a licence says also holds for its directory, and files without a notice
 inherit from the nearest directory above them that has a licence. Inheritance
 joins directories, not files, so a large directory is looked up once.
@@ -15,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +38,8 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
 ]
 LEAST_SIMILARITY = 0.7
-#: A passage is compared if it has a notice's term that at most this part of the files has.
-RARE = 0.2
+#: A passage is compared if it has one of these terms; every notice has.
+TELLING = frozenset("license licensed licence licenced licenses permission permitted redistribution copyright spdx cc cc0".split())
 LICENCE_FILE = "(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 _TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
@@ -46,56 +48,52 @@ def terms(passage: str) -> list[str]:
     return _TERM.findall(passage.lower())
 
 
-_VOCABULARY = sorted({t for _, notice in NOTICES for t in terms(notice)})
-
-
 class Matcher:
     """Finds the notice that a passage of a text is most like."""
 
-    def __init__(self, files: int, with_term: dict[str, int]):
-        files = max(1, files)
-        self.weight = {t: math.log(1 + files / max(1, with_term.get(t, 0))) for t in _VOCABULARY}
-        self.unknown = math.log(1 + files)
-        self.rare = {t for t in _VOCABULARY if with_term.get(t, 0) <= max(1, RARE * files)}
-        self.notices = [(name, self.vector(terms(notice))) for name, notice in NOTICES]
-
-    def vector(self, found: list[str]) -> dict[str, float]:
-        vector = {t: n * self.weight.get(t, self.unknown) for t, n in Counter(found).items()}
-        length = math.sqrt(sum(x * x for x in vector.values()))
-        return {t: x / length for t, x in vector.items()}
+    def __init__(self, notices: list[tuple[str, str]] = NOTICES):
+        self.names = [name for name, _ in notices]
+        counts = [Counter(terms(notice)) for _, notice in notices]
+        having: dict[str, set[str]] = {}
+        for name, count in zip(self.names, counts):
+            for term in count:
+                having.setdefault(term, set()).add(name)
+        licences = len(set(self.names))
+        self.at = {t: i for i, t in enumerate(having)}
+        self.weight = np.array([math.log(1 + licences / len(names)) for names in having.values()])
+        self.unknown = math.log(1 + licences)
+        self.notices = np.zeros((len(having), len(notices)))
+        for i, count in enumerate(counts):
+            self.notices[[self.at[t] for t in count], i] = list(count.values())
+        self.notices *= self.weight[:, None]
+        self.notices /= np.linalg.norm(self.notices, axis=0)
+
+    def closest(self, found: list[str]) -> tuple[str | None, float]:
+        """The licence of the most similar notice, if it is similar enough."""
+        counts = Counter(found)
+        known = [t for t in counts if t in self.at]
+        at = [self.at[t] for t in known]
+        vector = np.array([counts[t] for t in known]) * self.weight[at]
+        others = sum(n * n for t, n in counts.items() if t not in self.at) * self.unknown**2
+        cosines = vector @ self.notices[at] / math.sqrt(vector @ vector + others)
+        best = int(np.argmax(cosines))
+        return (self.names[best], float(cosines[best])) if cosines[best] >= LEAST_SIMILARITY else (None, 0.0)
 
     def best(self, text: str | None) -> tuple[str | None, float]:
+        """Of equally similar passages the first counts, lines before paragraphs."""
         text = text or ""
-        if self.rare.isdisjoint(terms(text)):
-            return None, 0.0
         best = (None, 0.0)
-        for passage in {*text.split("\n"), *re.split(r"\n\s*\n", text)}:
+        if TELLING.isdisjoint(terms(text)):
+            return best
+        for passage in dict.fromkeys([*text.split("\n"), *re.split(r"\n\s*\n", text)]):
             found = terms(passage)
-            if not self.rare.isdisjoint(found):
-                vector = self.vector(found)
-                for name, notice in self.notices:
-                    cosine = sum(x * vector.get(t, 0.0) for t, x in notice.items())
-                    if cosine >= LEAST_SIMILARITY and (cosine, name) > (best[1] + 1e-9, ""):
-                        best = (name, cosine)
+            if not TELLING.isdisjoint(found):
+                closest = self.closest(found)
+                if closest[1] > best[1] + 1e-9:
+                    best = closest
         return best
 
 
-def _vocabulary_counts(files: DataFrame) -> tuple[int, dict[str, int]]:
-    """Number of files, and of files with each term of the notices."""
-    known = frozenset(_VOCABULARY)
-
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            counts[""] += len(batch)
-            for text in batch.column(0):
-                counts.update(known.intersection(terms(text.as_py() or "")))
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["term", "files"])
-
-    counts = {r.term: r.files for r in files.select("text").mapInArrow(counted, "term string, files long").groupBy("term").agg(F.sum("files").alias("files")).collect()}
-    return counts.pop("", 0), counts
-
-
 def parent(path: Column) -> Column:
     """The directory of a path; empty at the top, null above it."""
     return F.when(path != "", F.regexp_extract(path, "^(?s:(.*))/[^/]*$", 1))
@@ -112,11 +110,10 @@ def scan(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
     """
     results = ["licence", "similarity", "licence_from"]
     rest = [c for c in files.columns if c not in (text, *results)]
-    matcher_inputs = _vocabulary_counts(files.select(F.col(text).alias("text")))
     schema = StructType([files.schema[c] for c in rest]).add("licence", StringType()).add("similarity", DoubleType())
 
     def matched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher(*matcher_inputs)
+        matcher = Matcher()
         for batch in batches:
             found = [matcher.best(t.as_py()) for t in batch.column(text)]
             columns = [pa.array([n for n, _ in found], pa.string()), pa.array([s if n else None for n, s in found], pa.float64())]

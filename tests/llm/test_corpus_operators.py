@@ -195,3 +195,10 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     found = {r.path: (r.licence, r.licence_from) for r in license_scan.scan(spark.createDataFrame(files, "path string, text string")).collect()}
     assert found["a/b/c/x.txt"] == ("CC-BY-NC-4.0", "a/b") and found["a/y.txt"] == ("MIT", "a")
     assert found["d/own.txt"] == ("Apache-2.0", "d/own.txt") and found["z.txt"] == found[None] == (None, None)
+
+
+def test_a_notice_that_all_files_carry_is_found(spark):
+    notice = "Licensed under the Apache License, Version 2.0"
+    files = [(f"a/{i}", f"{prose(i, 20)}\n{notice}") for i in range(3)]
+    found = license_scan.scan(spark.createDataFrame(files, "path string, text string")).collect()
+    assert [r.licence for r in found] == ["Apache-2.0"] * 3
