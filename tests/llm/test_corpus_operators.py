@@ -202,3 +202,16 @@ def test_a_notice_that_all_files_carry_is_found(spark):
     files = [(f"a/{i}", f"{prose(i, 20)}\n{notice}") for i in range(3)]
     found = license_scan.scan(spark.createDataFrame(files, "path string, text string")).collect()
     assert [r.licence for r in found] == ["Apache-2.0"] * 3
+
+
+def test_headers_tags_and_full_texts_are_told_apart():
+    matcher, full = license_scan.Matcher(), dict(license_scan.full_texts())
+    for licence, notice in [*license_scan.NOTICES, *full.items()]:
+        assert not license_scan.TELLING.isdisjoint(license_scan.terms(notice))
+        assert matcher.best(notice)[0] == licence
+        commented = notice.strip().replace("\n", "\n# ")
+        assert matcher.best(f"# Copyright 2020 J. Doe\n#\n# {commented}\n\nprint(1)\n")[0] == licence
+    assert matcher.best("// SPDX-License-Identifier: MIT")[0] == "MIT"
+    assert matcher.best("/* SPDX-License-Identifier: Zlib OR Apache-2.0 */")[0] == "Zlib OR Apache-2.0"
+    assert matcher.best("\n".join(full["GPL-3.0"].split("\n")[:6]))[0] == "GPL-3.0"
+    assert matcher.best("No permission is needed to read a licence plate.") == (None, 0.0)
