@@ -56,10 +56,14 @@ def source_weights(
         sums = known.agg(*(f(F.exp(a * log_share)) for a in tried for f in (F.sum, lambda p: F.sum(p * log_share)))).first()
         first = next((i for i, a in enumerate(tried) if meets(a, sums[2 * i], sums[2 * i + 1])), TRIES - 1)
         low, high, powers = tried[max(0, first - 1)], tried[first], sums[2 * first]
+    epochs = F.exp((high - 1) * log_share + scale(high, powers))
+    # Logarithms differ in their last bit between libraries; a whole number of epochs must stay whole.
+    whole = F.greatest(F.rint(epochs), F.lit(1.0))
+    epochs = F.when(F.abs(epochs - whole) < 1e-9, whole).otherwise(epochs)
     return sources.withColumns(
         {
             "weight": F.when(F.col("tokens") > 0, F.exp(high * log_share) / powers).otherwise(0.0),
-            "epochs": F.when(F.col("tokens") > 0, F.exp((high - 1) * log_share + scale(high, powers))).otherwise(1.0),
+            "epochs": F.when(F.col("tokens") > 0, epochs).otherwise(1.0),
         }
     )
 

@@ -215,3 +215,9 @@ def test_headers_tags_and_full_texts_are_told_apart():
     assert matcher.best("/* SPDX-License-Identifier: Zlib OR Apache-2.0 */")[0] == "Zlib OR Apache-2.0"
     assert matcher.best("\n".join(full["GPL-3.0"].split("\n")[:6]))[0] == "GPL-3.0"
     assert matcher.best("No permission is needed to read a licence plate.") == (None, 0.0)
+
+
+def test_the_largest_source_stays_whole_where_logarithms_differ_in_the_last_bit(spark):
+    rows = [(i, str(i), 742 if i == 0 else 487) for i in range(5)]
+    mixed = temperature_mix.mix(spark.createDataFrame(rows, "doc_id long, source string, n long"), F.col("n"))
+    assert {r.doc_id for r in mixed.collect()} == set(range(5))
