@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratolake.llm import byte_bpe, grace_dedup, interleaving, order_minhash, quality_divergence, temperature_mix, toxicity, window_dedup
+from stratolake.llm import byte_bpe, grace_dedup, interleaving, order_minhash, quality_divergence, ranked_search, temperature_mix, toxicity, window_dedup
 from stratolake.llm.frames import words
 
 #: File of the vocabulary in the folder that TOKENIZER_DIR names.
@@ -87,3 +87,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return grace_dedup.copy_groups(documents(spark, data_dir)).select(
         F.col("key").alias("doc_id"), F.col("keep_key").alias("keep_id"), "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def item_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
