@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratolake.llm import byte_bpe, grace_dedup, interleaving, order_minhash, quality_divergence, ranked_search, temperature_mix, toxicity, window_dedup
+from stratolake.llm import byte_bpe, grace_dedup, interleaving, order_minhash, quality_divergence, ranked_search, secret_scan, temperature_mix, toxicity, window_dedup
 from stratolake.llm.frames import words
 
 #: File of the vocabulary in the folder that TOKENIZER_DIR names.
@@ -92,3 +92,18 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return ranked_search.search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of the credentials in every document, and a digest of those that rules find."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    by_rule = F.filter("spans", lambda s: s["kind"] != secret_scan.LEARNED)
+    return secret_scan.scan(documents(spark, data_dir)).select(
+        "doc_id",
+        of_kind(secret_scan.ASSIGNED).alias("n_assign"),
+        of_kind(secret_scan.ACCESS_KEY).alias("n_access"),
+        of_kind(secret_scan.HEX_KEY).alias("n_hex"),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
