@@ -1,16 +1,17 @@
 """Landing history over Bronze: forecast revisions, replays, freshness and name variants.
 
 These read raw rows, where one location may hold a third of all rows, so
-every grouping is an aggregate with a partial phase keyed at least by
-(location, hour) or by a normalised name, never a window over a location.
+every grouping is keyed at least by (location, hour) or is an aggregate with a
+partial phase, never a window over a location.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratolake.functions.numeric import is_finite_value
+from stratolake.functions.time import HOUR_MICROS, ntz_micros
 from stratolake.operators import conform
 
 FORECAST_COLUMNS = ("temperature_2m", "relative_humidity_2m", "precipitation", "precipitation_probability", "weather_code")
@@ -197,3 +198,28 @@ def value_range_check(raw: DataFrame) -> DataFrame:
         .select(F.inline(entries))
         .withColumn("passed", F.col("violations") == 0)
     )
+
+
+def forecast_error_by_lead(raw: DataFrame) -> DataFrame:
+    """Errors of temperature forecasts per location and days ahead, judged by the last forecast for each hour.
+
+    Replays count once. Ranking and judging share one shuffle on the hour, so a
+    location with many rows is spread over its hours.
+    """
+    newest = Window.partitionBy("location", "date").orderBy(F.desc("extracted_at"), F.desc("_ingest_seq"))
+    known = raw.where(F.col("location").isNotNull() & F.col("date").isNotNull() & is_finite_value(F.col("temperature_2m")))
+    judged = known.select(
+        "location", "date", "extracted_at", "temperature_2m",
+        F.lag("extracted_at").over(newest).alias("_newer"),
+        F.first("temperature_2m").over(newest).alias("_truth"),
+    ).where(F.col("_newer") > F.col("extracted_at"))
+    ahead = F.unix_micros("date") - ntz_micros(F.col("extracted_at"))
+    error = F.col("temperature_2m") - F.col("_truth")
+    errors = judged.select("location", F.floor(ahead / F.lit(24.0 * HOUR_MICROS)).cast("int").alias("lead_days"), error.alias("_error"))
+    rounded = lambda value, name: F.round(value, 9).alias(name)
+    return errors.groupBy("location", "lead_days").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        rounded(F.avg("_error"), "mean_error"),
+        rounded(F.avg(F.abs("_error")), "mean_absolute_error"),
+        rounded(F.sqrt(F.avg(F.col("_error") * F.col("_error"))), "root_mean_square_error"),
+    )

@@ -136,6 +136,10 @@ def forecast_revision_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.forecast_revision_spread(_raw(spark, data_dir))
 
 
+def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.forecast_error_by_lead(_raw(spark, data_dir))
+
+
 def replayed_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.replayed_batch_report(_raw(spark, data_dir))
 
@@ -515,3 +519,17 @@ VALUE_RANGE_CHECK_SQL = "\nUNION ALL\n".join(
         _range_rule_sql("precipitation_nonnegative", "precipitation", "precipitation < 0"),
     ]
 )
+
+FORECAST_ERROR_BY_LEAD_SQL = """WITH known AS (
+    SELECT location, timezone('UTC', date) AS date, extracted_at, temperature_2m
+    FROM raw_weather
+    WHERE location IS NOT NULL AND date IS NOT NULL AND temperature_2m IS NOT NULL AND NOT isnan(temperature_2m)
+    QUALIFY row_number() OVER (PARTITION BY location, date, extracted_at ORDER BY _ingest_seq DESC) = 1),
+judged AS (
+    SELECT location, CAST(floor((epoch_us(date) - epoch_us(extracted_at)) / 86400000000) AS INTEGER) AS lead_days,
+           extracted_at = max(extracted_at) OVER w AS is_last,
+           temperature_2m - arg_max(temperature_2m, extracted_at) OVER w AS error
+    FROM known WINDOW w AS (PARTITION BY location, date))
+SELECT location, lead_days, count(*) AS forecasts, round(avg(error), 9) AS mean_error,
+       round(avg(abs(error)), 9) AS mean_absolute_error, round(sqrt(avg(error * error)), 9) AS root_mean_square_error
+FROM judged WHERE NOT is_last GROUP BY ALL"""
