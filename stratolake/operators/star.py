@@ -10,10 +10,6 @@ from stratolake.functions.time import date_key, day_name, iso_weekday, month_nam
 from stratolake.operators.keys import assign_sequential_keys
 from stratolake.schemas import MEASURES
 
-# A dimension is broadcast to the fact only below this many rows; larger
-# dimensions are joined by shuffling both sides (AQE splits skewed keys).
-BROADCAST_DIMENSION_ROWS = 2_000_000
-
 
 def dim_location(silver: DataFrame) -> DataFrame:
     """One dense key per distinct Silver location, null included, by name (UTF-8 bytes), null last."""
@@ -42,44 +38,20 @@ def dim_date(silver: DataFrame) -> DataFrame:
     )
 
 
-def join_dimension(
-    facts: DataFrame,
-    dimension: DataFrame,
-    condition,
-    dimension_rows: int | None,
-    how: str = "inner",
-) -> DataFrame:
-    """Join facts to a dimension, broadcasting it only when its row count is known and small."""
-    if dimension_rows is not None and dimension_rows <= BROADCAST_DIMENSION_ROWS:
-        dimension = F.broadcast(dimension)
-    return facts.join(dimension, condition, how)
-
-
-def fact_hourly(
-    silver: DataFrame,
-    locations: DataFrame,
-    location_rows: int | None = None,
-    enforce_grain: bool = False,
-) -> DataFrame:
+def fact_hourly(silver: DataFrame, locations: DataFrame) -> DataFrame:
     """Silver rows keyed by date key and location key; null locations match nothing.
 
     Silver is unique on (location, date) and names map one-to-one to keys, so
-    the fact grain holds without another shuffle. ``enforce_grain`` adds a
-    dedup for input that does not come from Silver.
+    the fact grain holds without another shuffle. Spark broadcasts the
+    dimension if it is small in bytes, and splits skewed locations if not.
     """
-    joined = join_dimension(
-        silver, locations, F.col("location") == F.col("location_name"), location_rows
-    )
-    fact = joined.select(
+    return silver.join(locations, F.col("location") == F.col("location_name")).select(
         date_key(F.col("date")).alias("date_key"),
         "location_key",
         F.col("date").alias("timestamp_utc"),
         *MEASURES,
         "weather_code",
     )
-    if enforce_grain:
-        fact = fact.dropDuplicates(["location_key", "timestamp_utc"])
-    return fact
 
 
 def daily_aggregates(hourly: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -21,7 +21,7 @@ def layer_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = medallion._raw(spark, data_dir)
     silver = conform.silver(raw)
     locations = star.dim_location(silver)
-    fact = star.fact_hourly(silver, locations, locations.count())
+    fact = star.fact_hourly(silver, locations)
     return quality.layer_count_reconcile(spark, raw, silver, fact)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stratolake.functions.time import utc_clock_time
 from stratolake.operators import conform, star
-from stratolake.operators.landing import ingest_sequence, payload_slots
+from stratolake.operators.landing import MOST_STEPS, ingest_sequence, payload_slots
 from stratolake.operators.payloads import expand_with_quarantine
 from stratolake.schemas import FORECAST_VARIABLES, GOLD_TABLES, SILVER
 from stratolake.session import checkpoint_root, configure, scratch_path
@@ -62,7 +62,7 @@ def bronze_rows(
     order = ["payload_id" if c == id_col else c for c in order_cols]
     slotted = payload_slots(source, order)
     carried = list(carry or [])
-    rows, rejected = expand_with_quarantine(slotted, extra=["_slot", *carried])
+    rows, rejected = expand_with_quarantine(slotted, ["_slot", *carried], MOST_STEPS)
     leading = [*carried, "payload_id", "step"] if carry is not None else []
     bronze = rows.select(
         *leading,
@@ -128,9 +128,8 @@ def refresh_gold(lake: Lake) -> DataFrame:
     spark = lake.spark
     lake.write(star.dim_location(silver), "gold", "dim_location")
     locations = lake.read("gold", "dim_location")
-    location_rows = locations.count()
     lake.write(star.dim_date(silver), "gold", "dim_date")
-    lake.write(star.fact_hourly(silver, locations, location_rows), "gold", "fact_weather_hourly")
+    lake.write(star.fact_hourly(silver, locations), "gold", "fact_weather_hourly")
     hourly = lake.read("gold", "fact_weather_hourly")
     summary = star.sort_daily_summary(star.daily_summary(hourly))
     lake.write(summary, "gold", "fact_weather_daily_summary")
@@ -222,8 +221,7 @@ def dim_date_build(spark: SparkSession, data_dir: str, lake_base: str | None = N
 
 def _fact_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_view(spark, data_dir)
-    locations = star.dim_location(silver)
-    return star.fact_hourly(silver, locations, locations.count())
+    return star.fact_hourly(silver, star.dim_location(silver))
 
 
 def fact_hourly_build(spark: SparkSession, data_dir: str, lake_base: str | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ def test_edge_cases(spark):
     assert keys == {"A": 1, "B": 2, None: 3}
     assert star.dim_date(silver).count() == 5
     locations = star.dim_location(silver)
-    fact = star.fact_hourly(silver, locations, 3)
+    fact = star.fact_hourly(silver, locations)
     assert fact.count() == 5
     got = {(r.date_key, r.location_key): r for r in star.daily_summary(fact).collect()}
     assert sorted(got, key=lambda k: (k[0] is not None, k)) == [(None, 2), (20231231, 1), (20240101, 1), (20240229, 2)]
