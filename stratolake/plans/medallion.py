@@ -78,6 +78,16 @@ def bronze_rows(
     return bronze, rejected
 
 
+def record_load(lake: Lake, rows: int, quarantined: int) -> None:
+    """Add the counts of a load to ``bronze/load_counts``."""
+    counts = lake.spark.range(1).select(
+        load_time(None).alias("loaded_at"),
+        F.lit(rows).cast("long").alias("row_count"),
+        F.lit(quarantined).cast("long").alias("rejected_payloads"),
+    )
+    lake.write(counts, *LOAD_COUNTS, mode="append")
+
+
 def land_bronze(
     lake: Lake,
     payloads: DataFrame,
@@ -93,12 +103,7 @@ def land_bronze(
     bronze, rejected = bronze_rows(payloads, order_cols, extracted_at, id_col)
     quarantined = lake.write_counted(rejected, "quarantine", "payloads")
     rows = lake.write_counted(bronze, *BRONZE_TABLE)
-    counts = lake.spark.range(1).select(
-        load_time(None).alias("loaded_at"),
-        F.lit(rows).cast("long").alias("row_count"),
-        F.lit(quarantined).cast("long").alias("rejected_payloads"),
-    )
-    lake.write(counts, *LOAD_COUNTS, mode="append")
+    record_load(lake, rows, quarantined)
     return LoadReport(lake.path(*BRONZE_TABLE), rows, quarantined)
 
 

@@ -69,9 +69,16 @@ def _reason() -> Column:
     )
 
 
+def tag_bodies(bodies: DataFrame) -> DataFrame:
+    """Every body parsed, with a ``reason`` if it is rejected."""
+    return _parse(bodies).withColumn("reason", _reason()).select(*PARSED_COLUMNS, "reason")
+
+
+def split_bodies(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(parsed payload rows, rejected bodies with ``body_id`` and ``reason``) of stored tagged bodies."""
+    return tagged.where("reason is null").select(*PARSED_COLUMNS), tagged.where("reason is not null").select("body_id", "reason")
+
+
 def scan_bodies(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed payload rows, rejected bodies with ``body_id`` and ``reason``)."""
-    tagged = _parse(bodies).withColumn("_reason", _reason())
-    good = tagged.where(F.col("_reason").isNull()).select(*PARSED_COLUMNS)
-    rejected = tagged.where(F.col("_reason").isNotNull()).select("body_id", F.col("_reason").alias("reason"))
-    return good, rejected
+    """The two results of :func:`split_bodies`, parsed again for each."""
+    return split_bodies(tag_bodies(bodies))

@@ -8,10 +8,15 @@ reads it: callers materialize first (see :meth:`Lake.replace`).
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 LAYERS = ("bronze", "silver", "gold", "quarantine")
 
@@ -80,6 +85,38 @@ class Lake:
         self.write(df.observe(observation, F.count(F.lit(1)).alias("rows")), layer, name, **kwargs)
         return int(observation.get["rows"])
 
+    def write_counted_by(self, df: DataFrame, layer: str, name: str, key: str) -> DataFrame:
+        """Write a snapshot and return (key, row_count), counted by the tasks that write the rows.
+
+        Every task adds its counts, one row per key, to the same output. They
+        are committed with its rows or not at all, so nothing is read again, a
+        retried task counts once, and no counts pass through the driver. Rows
+        are in the folder ``part=rows`` of the table, counts in ``part=counts``.
+        """
+        names = df.columns
+
+        def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts: Counter = Counter()
+            schema = None
+            for batch in batches:
+                schema = batch.schema
+                for found in pc.value_counts(batch.column(key)):
+                    counts[found["values"]] += found["counts"].as_py()
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.nulls(len(batch), pa.int64()), pa.repeat("rows", len(batch))], [*names, "row_count", "part"]
+                )
+            if schema is not None:
+                keys = pa.array([k.as_py() for k in counts], schema.field(key).type)
+                columns = [keys if n == key else pa.nulls(len(keys), schema.field(n).type) for n in names]
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array(counts.values(), pa.int64()), pa.repeat("counts", len(keys))], [*names, "row_count", "part"]
+                )
+
+        schema = StructType([StructField(f.name, f.dataType) for f in df.schema]).add("row_count", "long").add("part", "string")
+        df.mapInArrow(counted, schema).write.mode("overwrite").partitionBy("part").parquet(self.path(layer, name))
+        counts = self.read(layer, f"{name}/part=counts", StructType([schema[key], schema["row_count"]]))
+        return counts.groupBy(key).agg(F.sum("row_count").alias("row_count"))
+
     def exists(self, layer: str, name: str) -> bool:
         try:
             self.spark.read.parquet(self.path(layer, name))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratolake.functions.numeric import is_finite_value
 from stratolake.functions.time import date_key, utc_clock_time
+from stratolake.operators import conform
 from stratolake.operators import payloads as payload_ops
 from stratolake.plans import incremental, medallion
 from stratolake.schemas import FORECAST_PAYLOADS, PAYLOAD_BODIES, RAW_WEATHER
@@ -14,29 +15,32 @@ from stratolake.sources import bodies
 from stratolake.sources.lake import Lake
 
 REVISION_ALERT_THRESHOLD = 5.0
-DEFAULT_FILES_PER_TRIGGER = 1
+# A micro-batch takes files up to this size in all, so many small files make few of them.
+BYTES_PER_TRIGGER = 8 << 30
 
 
 def file_stream(
-    spark: SparkSession, folder: str, pattern: str, schema, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+    spark: SparkSession, folder: str, pattern: str, schema, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """Files of ``folder`` whose names match ``pattern``, as a stream with a declared schema."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("pathGlobFilter", pattern)
         .parquet(folder)
     )
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, schema, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
     """The table ``<name>.parquet`` as a stream, whether it is one file or a folder of part files."""
     path = f"{data_dir}/{name}.parquet"
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.getFileStatus(location).isDirectory():
-        return file_stream(spark, path, "*.parquet", schema)
-    return file_stream(spark, data_dir, f"{name}.parquet", schema)
+        return file_stream(spark, path, "*.parquet", schema, bytes_per_trigger)
+    return file_stream(spark, data_dir, f"{name}.parquet", schema, bytes_per_trigger)
 
 
 def run_to_completion(writer, checkpoint: str) -> None:
@@ -48,7 +52,11 @@ def run_to_completion(writer, checkpoint: str) -> None:
 
 
 def _batch_writer(lake: Lake, layer: str, name: str, fn):
-    """foreachBatch sink whose output for batch ``i`` lives in ``batch_id=i`` (overwritten on replay)."""
+    """foreachBatch sink whose output for batch ``i`` lives in ``batch_id=i`` (overwritten on replay).
+
+    The frames are written in the order given, so a reader of the last one sees
+    a batch only once the others hold it too.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         for (sink_layer, sink_name), frame in fn(batch).items():
@@ -71,7 +79,7 @@ def _read_batches(lake: Lake, layer: str, name: str, schema) -> DataFrame:
 def stream_payload_ingest(lake: Lake, source: DataFrame) -> None:
     def split(batch: DataFrame) -> dict:
         rows, rejected = payload_ops.expand_with_quarantine(batch)
-        return {("bronze", "hourly_rows"): rows, ("quarantine", "payloads"): rejected}
+        return {("quarantine", "payloads"): rejected, ("bronze", "hourly_rows"): rows}
 
     writer = source.writeStream.foreachBatch(_batch_writer(lake, "bronze", "hourly_rows", split))
     run_to_completion(writer, lake.path("_checkpoints", "payload_ingest"))
@@ -86,7 +94,7 @@ def streaming_payload_ingest(spark: SparkSession, data_dir: str, lake_base: str
 def stream_body_ingest(lake: Lake, source: DataFrame) -> None:
     def split(batch: DataFrame) -> dict:
         good, rejected = bodies.scan_bodies(batch)
-        return {("bronze", "parsed_bodies"): good, ("quarantine", "bodies"): rejected}
+        return {("quarantine", "bodies"): rejected, ("bronze", "parsed_bodies"): good}
 
     writer = source.writeStream.foreachBatch(_batch_writer(lake, "bronze", "parsed_bodies", split))
     run_to_completion(writer, lake.path("_checkpoints", "body_ingest"))
@@ -144,11 +152,19 @@ def streaming_daily_summary(spark: SparkSession, data_dir: str, lake_base: str |
 # Stateful aggregates.
 
 
-def _complete_sink(lake: Lake, name: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(lake.path("gold", name))
+def _keep_changes(lake: Lake, name: str, state: DataFrame) -> None:
+    """Write, for each micro-batch, the keys that it changed with their new values.
+
+    The state store holds all keys; a micro-batch writes no other key than its
+    own. A replayed one replaces what it wrote.
+    """
+    changes = _batch_writer(lake, "gold", name, lambda batch: {("gold", name): batch})
+    run_to_completion(state.writeStream.outputMode("update").foreachBatch(changes), lake.path("_checkpoints", name))
 
-    return write
+
+def _latest(lake: Lake, name: str, keys: list[str]) -> DataFrame:
+    """The last value written for every key."""
+    return conform.keep_last(lake.read("gold", name), keys, "batch_id").drop("batch_id")
 
 
 def stream_location_batches(lake: Lake, source: DataFrame) -> None:
@@ -159,15 +175,14 @@ def stream_location_batches(lake: Lake, source: DataFrame) -> None:
         .groupBy("location", "extracted_at")
         .agg(F.min("date").alias("first_hour"), F.max("date").alias("last_hour"), F.count(F.lit(1)).alias("row_count"))
     )
-    writer = state.writeStream.outputMode("complete").foreachBatch(_complete_sink(lake, "location_batches"))
-    run_to_completion(writer, lake.path("_checkpoints", "location_freshness"))
+    _keep_changes(lake, "location_batches", state)
 
 
 def streaming_location_freshness(spark: SparkSession, data_dir: str, lake_base: str | None = None) -> DataFrame:
     lake = medallion._lake(spark, lake_base, "stream_freshness")
     stream_location_batches(lake, _raw_stream(spark, data_dir))
     return (
-        lake.read("gold", "location_batches")
+        _latest(lake, "location_batches", ["location", "extracted_at"])
         .groupBy("location")
         .agg(
             F.max("extracted_at").alias("last_extracted_at"),
@@ -192,11 +207,8 @@ def quality_counts(source: DataFrame) -> DataFrame:
 
 def streaming_quality_counts(spark: SparkSession, data_dir: str, lake_base: str | None = None) -> DataFrame:
     lake = medallion._lake(spark, lake_base, "stream_quality")
-    writer = quality_counts(_raw_stream(spark, data_dir)).writeStream.outputMode("complete").foreachBatch(
-        _complete_sink(lake, "quality_counts")
-    )
-    run_to_completion(writer, lake.path("_checkpoints", "quality_counts"))
-    return lake.read("gold", "quality_counts")
+    _keep_changes(lake, "quality_counts", quality_counts(_raw_stream(spark, data_dir)))
+    return _latest(lake, "quality_counts", ["extracted_at"])
 
 
 def late_row_daily_summary(source: DataFrame, watermark: str = "2 days") -> DataFrame:

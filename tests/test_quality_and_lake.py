@@ -64,3 +64,13 @@ def test_bronze_load_sequence_follows_landing_order(spark, small_dir, lake_dir):
     assert {str(r.extracted_at) for r in rows} == {"2026-01-01 00:00:00"}
     lake = Lake(spark, lake_dir)
     assert lake.read("quarantine", "payloads").count() > 0
+
+
+def test_rows_are_counted_by_the_tasks_that_write_them(spark, odd_dir, lake_dir):
+    from stratolake.plans import ingest
+    from stratolake.sources.lake import Lake
+
+    sql = "SELECT extracted_at, count(*) AS row_count FROM raw_weather GROUP BY 1"
+    assert_same_rows(ingest.batch_row_count_metric(spark, odd_dir, lake_base=lake_dir), sql, odd_dir, ["extracted_at"])
+    raw = spark.read.parquet(f"{odd_dir}/raw_weather.parquet")
+    assert Lake(spark, lake_dir).read("bronze", "raw_weather/part=rows").select(*raw.columns).exceptAll(raw).isEmpty()

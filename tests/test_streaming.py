@@ -32,6 +32,23 @@ def test_streaming_freshness_equals_batch(spark, small_dir, lake_dir):
                      reports.LOCATION_FRESHNESS_SQL, small_dir, ["location"])
 
 
+def test_a_micro_batch_writes_only_the_keys_it_changed(spark, odd_dir, lake_dir, tmp_path):
+    from pyspark.sql import functions as F
+    from stratolake.sources.lake import Lake
+
+    raw, lake = spark.read.parquet(f"{odd_dir}/raw_weather.parquet"), Lake(spark, lake_dir)
+    first = raw.where("extracted_at < '2024-06-01'")
+    parts = str(tmp_path / "parts")
+    for rows in (first, raw.where("extracted_at >= '2025-06-01'"), first.limit(50)):
+        rows.coalesce(1).write.mode("append").parquet(parts)
+        jobs._keep_changes(lake, "quality_counts", jobs.quality_counts(jobs.file_stream(spark, parts, "*.parquet", raw.schema)))
+    written = lake.read("gold", "quality_counts")
+    touched = [rows.select("extracted_at").distinct().count() for rows in (first, raw.where("extracted_at >= '2025-06-01'"), first.limit(50))]
+    assert [written.where(F.col("batch_id") == i).count() for i in range(3)] == touched
+    latest = jobs._latest(lake, "quality_counts", ["extracted_at"])
+    assert latest.agg(F.sum("row_count")).first()[0] == spark.read.parquet(parts).count()
+
+
 def test_streaming_payloads_and_bodies_equal_batch(spark, small_dir, lake_dir, tmp_path):
     streamed = jobs.streaming_payload_ingest(spark, small_dir, lake_base=lake_dir)
     batch = ingest.payload_expand_quarantine(spark, small_dir, lake_base=str(tmp_path / "b"))
