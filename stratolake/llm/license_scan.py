@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
+from stratolake.llm.frames import unused_names
+
 #: Notices by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -172,7 +174,8 @@ def scan(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
     inherited from; all three are null where none is found. Of several licence
     files in a directory the most similar to its notice counts, then the first
     by name. Null and empty texts have no notice of their own; a null path
-    inherits nothing. Columns named as the results are replaced.
+    inherits nothing. Repeated rows are judged alike, and empty tables give no
+    rows. Columns named as the results are replaced, all others are kept.
     """
     results = ["licence", "similarity", "licence_from"]
     rest = [c for c in files.columns if c not in (text, *results)]
@@ -185,27 +188,26 @@ def scan(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
             columns = [pa.array([n for n, _ in found], pa.string()), pa.array([s if n else None for n, s in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), *columns], [*rest, "licence", "similarity"])
 
-    own = files.select(*rest, text).mapInArrow(matched, schema).withColumn("folder", parent(F.col(path))).checkpoint()
-    best = F.struct("similarity", F.col(path).alias("path"), "licence")
+    folder, nearest = unused_names(files, "folder", "nearest")
+    own = files.select(*rest, text).mapInArrow(matched, schema).withColumn(folder, parent(F.col(path))).checkpoint()
     licensed = (
         own.where(F.col(path).rlike(LICENCE_FILE) & F.col("licence").isNotNull())
-        .groupBy(F.col("folder").alias("above"))
-        .agg(F.max(best).alias("found"))
-        .select("above", F.col("found.licence").alias("above_licence"), F.col("found.similarity").alias("above_similarity"))
+        .select(F.col(folder).alias("above"), F.struct("similarity", F.col(path).alias("path"), "licence").alias("found"))
+        .groupBy("above").agg(F.max("found").alias("found"))
     )
     parts = F.split("folder", "/")
     prefixes = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
-    nearest = F.struct(F.length("above").alias("length"), "above", "above_licence", "above_similarity")
     inherited = (
-        own.select("folder").where("folder is not null").distinct()
+        own.select(F.col(folder).alias("folder")).where("folder is not null").distinct()
         .withColumn("above", F.explode(F.array_distinct(prefixes)))
         .join(licensed, "above")
-        .groupBy("folder")
-        .agg(F.max(nearest).alias("nearest"))
+        .groupBy(F.col("folder").alias(folder))
+        .agg(F.max(F.struct(F.length("above").alias("length"), "above", "found")).alias(nearest))
     )
-    return own.join(inherited, "folder", "left").select(
+    above = F.col(nearest)
+    return own.join(inherited, folder, "left").select(
         *rest,
-        F.coalesce("licence", "nearest.above_licence").alias("licence"),
-        F.coalesce("similarity", "nearest.above_similarity").alias("similarity"),
-        F.when(F.col("licence").isNotNull(), F.col(path)).otherwise(F.col("nearest.above")).alias("licence_from"),
+        F.coalesce("licence", above["found"]["licence"]).alias("licence"),
+        F.coalesce("similarity", above["found"]["similarity"]).alias("similarity"),
+        F.when(F.col("licence").isNotNull(), F.col(path)).otherwise(above["above"]).alias("licence_from"),
     )

@@ -31,6 +31,8 @@ from stratolake.llm.shingles import joined_words, run_hashes, word_hashes
 WINDOW = 50
 #: Strings of a bucket before it is split by document.
 BUCKET_STRINGS = 500
+#: Bytes of strings after which the buckets read so far are settled, and bytes that are split into words at a time.
+TOGETHER, SLICE = 2_000_000, 1_000_000
 
 
 def runs_of_windows(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,43 +88,103 @@ def _packed(window: int):
     return packed
 
 
+def number_windows(strings: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for every window, equal for equal windows only; and which string it is from, at which word.
+
+    Words are numbered, then pairs of neighbouring numbers, which stand for runs
+    twice as long, until the runs are windows. So windows are compared exactly
+    without ever being cut out as strings.
+    """
+    known: dict[bytes, int] = {}
+    parts, sizes = [], []
+    for text in strings:
+        size, start = 0, 0
+        while start <= len(text):
+            end = text.find(b" ", start + SLICE)
+            words = text[start : end if end >= 0 else len(text)].split(b" ")
+            parts.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words)))
+            size, start = size + len(words), (end if end >= 0 else len(text)) + 1
+        sizes.append(size)
+    numbers, length = np.concatenate(parts), 1
+    while length < window:
+        step = min(length, window - length)
+        pairs = numbers[:-step] * (numbers.max() + 1) + numbers[step:]
+        numbers, length = np.unique(pairs, return_inverse=True)[1], length + step
+    counts = np.array(sizes) - window + 1
+    owners = np.repeat(np.arange(len(strings)), counts)
+    places = np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return numbers[np.repeat(np.cumsum(sizes) - sizes, counts) + places], owners, places
+
+
+def _stretches(*changing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of every stretch in which none of the arrays changes."""
+    changes = np.zeros(len(changing[0]) - 1, bool)
+    for values in changing:
+        changes |= values[1:] != values[:-1]
+    starts = np.append(0, np.flatnonzero(changes) + 1)
+    return starts, np.diff(np.append(starts, len(changing[0])))
+
+
+def settle(strings: list[tuple], window: int) -> Iterator[tuple]:
+    """Runs of windows (key, print, first, windows, digest) that an earlier document has, of some whole buckets.
+
+    Strings are (minimiser, parts, key, print, first, words, part). Where other
+    parts of a bucket may hold an earlier document, the first occurrences come
+    too, with a digest of the window.
+    """
+    strings.sort(key=lambda s: (s[0], s[6], s[5], s[2]))
+    left = []
+    for _, same in groupby(strings, lambda s: (s[0], s[6], s[5])):
+        first = next(same)
+        left.append(first)
+        for s in same:
+            if s[2] > first[2]:
+                yield (*s[2:5], s[5].count(b" ") + 2 - window, None)
+            else:  # the same document may hold the string more than once
+                left.append(s)
+    buckets = np.cumsum([0, *(a[0] != b[0] or a[6] != b[6] for a, b in zip(left[1:], left))])
+    numbers, owners, places = number_windows([s[5] for s in left], window)
+    keys = np.array([s[2] for s in left])[owners]
+    order = np.lexsort((keys, numbers, buckets[owners]))
+    groups, sizes = _stretches(buckets[owners][order], numbers[order])
+    later = np.empty(len(keys), bool)
+    later[order] = keys[order] > np.repeat(keys[order][groups], sizes)
+    split = np.array([s[1] > 1 for s in left])[owners]
+    # Later windows are joined into runs; first occurrences only where a window repeats itself.
+    starts, lengths = _stretches(owners, later, np.where(later | ~split, -1, numbers))
+    ends: tuple[int, np.ndarray] = (-1, np.zeros(0, np.int64))
+    for start, length in zip(starts.tolist(), lengths.tolist()):
+        owner, place = int(owners[start]), int(places[start])
+        _, _, key, mark, first, text, _ = left[owner]
+        if later[start]:
+            yield key, mark, first + place, length, None
+        elif split[start]:
+            if ends[0] != owner:
+                ends = owner, np.append(np.flatnonzero(np.frombuffer(text, np.uint8) == 32), len(text))
+            begin = int(ends[1][place - 1]) + 1 if place else 0
+            yield key, mark, first + place, length, hashlib.md5(text[begin : ends[1][place + window - 1]]).digest()
+
+
 def _settled(window: int):
-    """Of sorted buckets: windows that an earlier document has, and first occurrences in split buckets."""
-
-    def of_bucket(strings: list[tuple]) -> Iterator[tuple]:
-        """Gives (key, print, first, windows, digest); a digest only where other parts may hold an earlier document."""
-        strings.sort(key=lambda s: (s[5], s[2]))
-        windows: list[tuple] = []
-        for text, same in groupby(strings, lambda s: s[5]):
-            same = list(same)
-            gaps = [i for i, c in enumerate(text) if c == 32]
-            starts, ends = [0, *(g + 1 for g in gaps)], [*gaps, len(text)]
-            n = len(starts) - window + 1
-            for s in same:
-                if s[2] > same[0][2]:
-                    yield (*s[2:5], n, None)
-                else:  # the same document may hold the string more than once
-                    windows += ((text[starts[i] : ends[i + window - 1]], s[2], s[3], s[4] + i, s[1]) for i in range(n))
-        windows.sort()
-        for text, same in groupby(windows, lambda w: w[0]):
-            same = list(same)
-            for _, key, mark, first, parts in same:
-                if key > same[0][1]:
-                    yield key, mark, first, 1, None
-                elif parts > 1:
-                    yield key, mark, first, 1, hashlib.md5(text).digest()
+    """Settles sorted buckets, several at a time if they are small."""
 
     def settled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         names, kinds = ["key", "print", "first", "windows", "digest"], [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-        out: list[tuple] = []
-        for _, strings in groupby(rows, lambda r: (r[0], r[6])):
-            out += of_bucket(list(strings))
-            if len(out) > 20_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
-                out = []
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+
+        def batch_of(strings: list[tuple]) -> pa.RecordBatch:
+            rows = list(settle(strings, window))
+            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
+
+        waiting: list[tuple] = []
+        size = 0
+        for row in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))):
+            if size > TOGETHER and (row[0], row[6]) != (waiting[-1][0], waiting[-1][6]):
+                yield batch_of(waiting)
+                waiting, size = [], 0
+            waiting.append(row)
+            size += len(row[5])
+        if waiting:
+            yield batch_of(waiting)
 
     return settled
 
@@ -187,8 +249,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     Windows are judged on the texts as given. Words are runs of characters
     other than spaces and tab to carriage return; those kept are joined by one
-    space. Null and empty texts have no words, and texts shorter than a window
-    stay whole. Rows that repeat a key are judged each by its own text.
+    space. Null and empty texts have no words, texts shorter than a window stay
+    whole, and empty tables give no rows. Rows that repeat a key are judged each by its own text.
     """
     runs = repeated_windows(docs, key, text, window)
     runs = runs.groupBy("key", "print").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))

@@ -69,6 +69,29 @@ def test_repeated_passages_are_cut_as_brute_force_cuts_them(docs):
     assert found == expected
 
 
+def test_windows_are_numbered_as_their_words_are_equal(monkeypatch):
+    monkeypatch.setattr(window_dedup, "SLICE", 7)
+    draw = random.Random(8)
+    strings = [" ".join(draw.choices(["a", "b"], k=draw.randint(5, 30))).encode() for _ in range(40)]
+    numbers, owners, places = window_dedup.number_windows(strings, 5)
+    windows = [tuple(t.split()[i : i + 5]) for t in strings for i in range(len(t.split()) - 4)]
+    assert [tuple(strings[o].split()[i : i + 5]) for o, i in zip(owners, places)] == windows
+    assert len(set(zip(numbers.tolist(), windows))) == len(set(windows)) == len(set(numbers.tolist()))
+
+
+def test_long_texts_of_one_word_stay_small_in_memory():
+    """Two documents of two million equal words; their windows are compared, but never held as strings."""
+    import resource
+
+    text = b"no " * 2_000_000 + b"no"
+    rows = [(7, 2, 1, 11, 0, text, 0), (7, 2, 2, 12, 0, text + b" no", 0)]
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    found = list(window_dedup.settle(rows, 50))
+    assert (resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) < 600_000
+    assert [r[:4] for r in found if r[4] is None] == [(2, 12, 0, 2_000_001 - 49 + 1)]
+    assert [r[:4] for r in found if r[4]] == [(1, 11, 0, 2_000_001 - 49)]
+
+
 def test_exact_copies_form_groups_and_one_row_of_each_stays(docs, monkeypatch):
     groups = grace_dedup.copy_groups(docs).collect()
     assert len(groups) == docs.count()
@@ -197,6 +220,13 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert found["d/own.txt"] == ("Apache-2.0", "d/own.txt") and found["z.txt"] == found[None] == (None, None)
 
 
+def test_licence_scans_keep_columns_named_like_their_own(spark):
+    names = ["path", "text", "folder", "nearest", "above", "found", "length"]
+    rows = [("a/LICENSE", "Released under the MIT License.", *range(5)), ("a/b/x", "plain words", *range(5, 10)), ("a/b/x", "plain words", *range(5, 10))]
+    found = license_scan.scan(spark.createDataFrame(rows, names)).collect()
+    assert sorted((*r[1:7], r.licence_from) for r in found) == [(*range(5), "MIT", "a/LICENSE"), *[(*range(5, 10), "MIT", "a")] * 2]
+
+
 def test_a_notice_that_all_files_carry_is_found(spark):
     notice = "Licensed under the Apache License, Version 2.0"
     files = [(f"a/{i}", f"{prose(i, 20)}\n{notice}") for i in range(3)]
