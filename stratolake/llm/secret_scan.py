@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
@@ -193,11 +193,10 @@ def learn(found: DataFrame) -> Formats | None:
     totals = {r.kind: r.total for r in kinds.where(F.col("different") >= FEWEST).collect()}
     if not totals.keys() & set(KINDS) or not totals.keys() - set(KINDS):
         return None
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    samples: dict[str, list[str]] = {}
-    for r in every.withColumn("place", place).where(F.col("place") <= TOKENS).select("kind", "value").collect():
-        if r.kind in totals:
-            samples.setdefault(r.kind, []).append(r.value)
+    samples = {}
+    for kind in totals:  # every task hands on no more than the tokens wanted
+        drawn = every.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(TOKENS)
+        samples[kind] = [r.value for r in drawn.select("value").collect()]
     return Formats(samples, totals)
 
 
