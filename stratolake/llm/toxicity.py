@@ -7,9 +7,13 @@ little. A support vector machine works on this kernel through Nyström landmarks
 a few dozen words that stand for all. Its decision is a sum over triples, so
 one table of weights scores any word in time proportional to its length.
 
-Documents are labelled, words are not. The training words are those that occur
-in labelled toxic documents alone, too often for chance, against words of the
-other documents. A text scores as its two most toxic words do, on a scale fitted to the labels.
+The sentences of a labelled document all carry its label, of which in a toxic
+one only some deserve it. So a toxic document is a bag with at least one insult.
+The machine starts from words that occur in toxic documents alone, too often for
+chance. Then it takes turns: the most toxic piece of every toxic document is
+taken to be its insult, the clean pieces that look most toxic join the others,
+and it is fitted anew. A piece is a word, or letters written with spaces between
+them. A text scores as its two most toxic pieces do, on a scale fitted to the labels.
 """
 
 from __future__ import annotations
@@ -22,14 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratolake.llm.frames import words
-
 #: Labelled documents that a model learns from, chosen by a hash of their text.
 TRAINING_DOCUMENTS = 20_000
-TRAINING_WORDS = 20_000
 LANDMARKS = 160
-#: Times that clean words which look toxic are added and the fit repeated.
-HARDER = 3
+#: Clean pieces that the first fit learns from, and those added in each turn: of all there are, the ones that look most toxic.
+CLEAN_PIECES, HARDEST = 15_000, 2_500
+TURNS = 3
+#: Single letters in a row that make a piece.
+SPACED = 3
 #: A word is toxic if so few documents of chance would hold it in toxic ones alone.
 CHANCE = 1e-6
 
@@ -138,21 +142,57 @@ def fit_words(counts: dict[str, int], clean: list[str]) -> tuple[np.ndarray, flo
     return ((root @ w[:-1]) @ profiles)[places], float(w[-1])
 
 
-def _pieces(text: str | None) -> Iterator[str]:
-    """Lower-case words without marks at their ends; very long ones in overlapping pieces."""
+def pieces(text: str | None) -> Iterator[str]:
+    """Lower-case words without marks at their ends, very long ones in overlapping parts; and letters in a row, joined."""
+    letters: list[str] = []
     for word in (text or "").lower().split():
         if not word.isalpha():
             word = word.strip(".,;:!?#*$%&|<>\"'()[]{}-_=+/\\~@^`\x1f")
-        if len(word) <= PIECE:
-            yield word
-        else:
-            yield from (word[i : i + PIECE] for i in range(0, len(word) - PIECE // 2, PIECE // 2))
+        if len(word) == 1:
+            letters.append(word)
+        elif letters and word:
+            if len(letters) >= SPACED:
+                yield from _parts("".join(letters))
+            letters = []
+        yield from _parts(word)
+    if len(letters) >= SPACED:
+        yield from _parts("".join(letters))
+
+
+def _parts(word: str) -> Iterator[str]:
+    if len(word) <= PIECE:
+        yield word
+    else:
+        yield from (word[i : i + PIECE] for i in range(0, len(word) - PIECE // 2, PIECE // 2))
+
+
+def _labelled_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each piece of a document once, with the document's label."""
+    for batch in batches:
+        found = [sorted({p for p in pieces(t) if len(p) > 1}) for t in batch.column("text").to_pylist()]
+        labels = batch.column("label").take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
+        yield pa.RecordBatch.from_arrays([pa.array([p for f in found for p in f], pa.string()), labels], ["word", "label"])
+
+
+def _insults(table: np.ndarray):
+    """The most toxic piece of each document."""
+
+    def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text in batch.column("text").to_pylist():
+                some = sorted({p for p in pieces(text) if len(p) > 1})
+                if some:
+                    rows.append(some[int(np.argmax(products(some, table) / norms(some)))])
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.string())], ["word"])
+
+    return found
 
 
 def highest(texts: Iterable[str | None], table: np.ndarray, bias: float) -> np.ndarray:
     """The scores of the two most toxic words of each text; the bias where there are none."""
     numbers: dict[str, int] = {}
-    documents = [[numbers.setdefault(p, len(numbers)) for p in _pieces(t)] for t in texts]
+    documents = [[numbers.setdefault(p, len(numbers)) for p in pieces(t)] for t in texts]
     found, scores = list(numbers), np.full(len(numbers) + 1, bias)
     for start in range(0, len(found), 20_000):
         part = found[start : start + 20_000]
@@ -185,10 +225,11 @@ def _fit_scale(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
 def train(labelled: DataFrame) -> Model:
     """Learns from (text, label) rows; label 1 is toxic, rows with other labels than 0 and 1 don't count.
 
-    At most about ``TRAINING_DOCUMENTS`` rows are used. Without a toxic word
-    that stands out, all texts get the toxic share of the labels.
+    At most about ``TRAINING_DOCUMENTS`` rows are used; null texts are empty,
+    and repeated rows count each. Without a word that stands out in toxic ones,
+    as in an empty table, all texts get the toxic share of the labels.
     """
-    labelled = labelled.where("label in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), "label")
+    labelled = labelled.where("label in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
     rows = labelled.count()
     part = min(1.0, TRAINING_DOCUMENTS / max(1, rows))
     chosen = labelled.where(F.pmod(F.xxhash64("text", F.lit(8)), F.lit(1_000_000)) < int(part * 1_000_000)).checkpoint()
@@ -196,28 +237,28 @@ def train(labelled: DataFrame) -> Model:
     flat = lambda: Model(np.zeros(CODES**3), 0.0, (0.0, 0.0, float(np.log((share + 1e-4) / (1 - share + 1e-4)))))
     if not 0 < share < 1:
         return flat()
-    plain = F.transform(words(F.lower("text")), lambda w: F.btrim(w, F.lit(".,;:!?#*$%&|<>\"'()[]{}-_=+/\\~@^`")))
     counts = (
-        chosen.select("label", F.explode(F.array_distinct(plain)).alias("word"))
-        .where(F.length("word").between(2, PIECE))
-        .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))
-        .checkpoint()
+        chosen.mapInArrow(_labelled_pieces, "word string, label int").groupBy("word")
+        .agg(F.sum("label").alias("toxic"), F.count("*").alias("documents")).checkpoint()
     )
     least = max(3, int(np.ceil(np.log(CHANCE) / np.log(share))))
-    toxic = counts.where((F.col("toxic") >= least) & (F.col("toxic") >= 0.9 * F.col("documents")))
-    toxic = {r.word: r.toxic for r in toxic.orderBy(F.desc("toxic"), "word").limit(TRAINING_WORDS // 4).collect()}
+    starting = counts.where((F.col("toxic") >= least) & (F.col("toxic") >= 0.9 * F.col("documents")))
+    insults = {r.word: r.toxic for r in starting.orderBy(F.desc("toxic"), "word").collect()}
     clean = counts.where(F.col("toxic") < 0.5 * F.col("documents")).select("word", "documents")
-    often = [r.word for r in clean.orderBy(F.desc("documents"), "word").limit(TRAINING_WORDS // 4).collect()]
-    others = [r.word for r in clean.orderBy(F.xxhash64("word"), "word").limit(TRAINING_WORDS // 2).collect()]
-    if not toxic or not often:
+    often = [r.word for r in clean.orderBy(F.desc("documents"), "word").limit(CLEAN_PIECES // 3).collect()]
+    others = [r.word for r in clean.orderBy(F.xxhash64("word"), "word").limit(CLEAN_PIECES - len(often)).collect()]
+    if not insults or not often:
         return flat()
     known = often + others
-    table, bias = fit_words(toxic, list(dict.fromkeys(known)))
-    for _ in range(HARDER):  # the clean words that look most toxic join the training words
+    table, bias = fit_words(insults, list(dict.fromkeys(known)))
+    for _ in range(TURNS):
+        picked = chosen.where("label = 1").mapInArrow(_insults(table), "word string").groupBy("word").agg(F.count("*").alias("picked"))
+        picked = picked.join(clean, "word", "left_anti").orderBy(F.desc("picked"), "word").collect()
+        insults = {r.word: r.picked for r in picked} | insults
         hardest = clean.mapInArrow(_scored_words(table, bias), "word string, score double").orderBy(F.desc("score"), "word")
-        known = [r.word for r in hardest.limit(TRAINING_WORDS // 8).collect()] + known
-        table, bias = fit_words(toxic, list(dict.fromkeys(known)))
+        known = [r.word for r in hardest.limit(HARDEST).collect()] + known
+        insults = dict(sorted(insults.items(), key=lambda c: (-c[1], c[0])))
+        table, bias = fit_words(insults, list(dict.fromkeys(known)))
     table = table.astype(np.float32)
 
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,8 +273,9 @@ def train(labelled: DataFrame) -> Model:
 def score(docs: DataFrame, model: Model, text: str = "text", out: str = "score") -> DataFrame:
     """The documents without their texts, with a score from 0 to 1, higher for more toxic ones.
 
-    Null and empty texts get the score of a text without toxic words. A column
-    named as the result is replaced.
+    Null and empty texts get the score of a text without toxic pieces. Repeated
+    rows get equal scores, and empty tables give no rows. A column named as the
+    result is replaced.
     """
     rest = [c for c in docs.columns if c not in (text, out)]
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -201,6 +201,24 @@ def test_toxic_words_are_learned_with_their_variants(spark):
     assert scores[0] >= 0.5 > scores[2]
 
 
+def test_insults_are_learned_from_bags_of_sentences_and_found_with_spaces_between_letters(spark):
+    """The insult words are made up. Only one sentence of a toxic text holds one."""
+    insults = ["grumblewort", "snollygast"]
+    rows = [(". ".join([prose(i, 12), f"{prose(i + 900, 4)} {insults[i % 8 // 4] if i % 4 == 0 else 'pleasant'}", prose(i + 500, 9)]), int(i % 4 == 0)) for i in range(400)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, label int"))
+    tests = [f"{prose(900, 30)} {' '.join(w)} {prose(901, 9)}" for w in insults] + [f"{prose(902, 30)} a b c", prose(903, 30)]
+    tests = spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string")
+    scores = [r.score for r in toxicity.score(tests, model).orderBy("doc_id").collect()]
+    assert min(scores[:2]) >= 0.5 > max(scores[2:])
+
+
+def test_a_model_without_labels_gives_equal_scores(spark):
+    none = toxicity.train(spark.createDataFrame([], "text string, label int"))
+    texts = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
+    assert len({r.score for r in toxicity.score(texts, none).collect()}) == 1
+    assert toxicity.score(texts.where("false"), none).count() == 0
+
+
 def test_longest_rule_wins_and_distrust_follows_links_back(spark):
     link = '<a href="https://{}/x">x</a>'.format
     pages = [(1, "http://BAD.net/es/1", ""), (2, "http://friend.org/1", link("bad.net")), (3, "http://ok.com/1", link("fine.org")),
