@@ -18,8 +18,8 @@ from stratolake.session import scratch_path
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality_divergence.judge(quality_divergence.measure(docs)).where("kept").select(*docs.columns)
+    """Documents that pass the quality rules. They are measured once, for the usual distributions and for the verdict."""
+    return quality_divergence.judge(quality_divergence.measure(docs).checkpoint()).where("kept").select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
