@@ -20,8 +20,8 @@ all batches, computed exactly and without pairing batches:
   kind, so each group holds about ``n / K`` batches.
 * Candidates in higher time strips and higher sequence strips never count.
 
-``K`` grows with the number of batches so strips stay a few million batches
-at most; it is capped so the K x K table stays small enough to broadcast.
+``K`` grows with the cores and with the number of batches, so that all cores
+count and a strip holds about a million batches at most.
 """
 
 from __future__ import annotations
@@ -36,10 +36,9 @@ from pyspark.sql import types as T
 
 from stratolake.functions.dominance import count_dominating
 
-# Batches per strip that one task counts comfortably, and the largest strip
-# count (the K x K prefix table then has at most 1024^2 cells).
+# Batches per strip that one task counts comfortably, and the least strips for each core.
 TARGET_BATCHES_PER_STRIP = 1_000_000
-MAX_STRIPS = 1024
+STRIPS_PER_CORE = 2
 
 _STRIP_COUNT_SCHEMA = T.StructType(
     [T.StructField("batch", T.LongType()), T.StructField("overtakers", T.LongType())]
@@ -106,7 +105,7 @@ def late_batch_report(raw: DataFrame, strips: int | None = None) -> DataFrame:
 
     if strips is None:
         n = comparable.count()
-        strips = max(1, min(MAX_STRIPS, math.ceil(n / TARGET_BATCHES_PER_STRIP)))
+        strips = max(STRIPS_PER_CORE * spark.sparkContext.defaultParallelism, math.ceil(n / TARGET_BATCHES_PER_STRIP))
 
     time_strip = _strip_of(_cuts(comparable, "batch", strips))
     seq_values = comparable.select(F.col("first_seq").alias("v")).unionByName(
@@ -149,8 +148,8 @@ def late_batch_report(raw: DataFrame, strips: int | None = None) -> DataFrame:
             F.lit(0),
         ).alias("whole_cells"),
     )
-    # The table has exactly k*k rows with k <= MAX_STRIPS, so its size is bounded.
-    whole = placed.select("batch", "i", "jq").join(F.broadcast(table), ["i", "jq"]).select("batch", "whole_cells")
+    # The table has k*k rows: few enough to broadcast for most lakes, which Spark finds out by its size.
+    whole = placed.select("batch", "i", "jq").join(table, ["i", "jq"]).select("batch", "whole_cells")
 
     # Own time strip: compare extraction time and sequence exactly.
     same_time = _count_in_groups(
