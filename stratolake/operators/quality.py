@@ -6,7 +6,7 @@ whose single-row results are combined on the driver (a handful of numbers).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -119,3 +119,25 @@ def quality_report(
         ("humidity_range", humidity, humidity == 0),
     ]
     return spark.createDataFrame(rows, CHECK_SCHEMA)
+
+
+def broken_rules() -> Column:
+    """Names of the rules that a Bronze row breaks, in the order in which they stand here.
+
+    A missing measure breaks none; NaN is no humidity, probability or
+    precipitation out of range, but is no weather code either.
+    """
+    def outside(name: str, low: float, high: float) -> Column:
+        value = F.col(name)
+        return ~F.isnan(value) & ((value < low) | (value > high))
+
+    code = F.col("weather_code")
+    rules = {
+        "location": F.col("location").isNull(),
+        "date": F.col("date").isNull(),
+        "humidity": outside("relative_humidity_2m", 0, 100),
+        "probability": outside("precipitation_probability", 0, 100),
+        "precipitation": outside("precipitation", 0, float("inf")),
+        "weather_code": F.isnan(code) | (code >= 2.0**31) | (code <= -(2.0**31) - 1),
+    }
+    return F.array_compact(F.array(*[F.when(broken, name) for name, broken in rules.items()]))

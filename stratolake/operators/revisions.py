@@ -223,3 +223,41 @@ def forecast_error_by_lead(raw: DataFrame) -> DataFrame:
         rounded(F.avg(F.abs("_error")), "mean_absolute_error"),
         rounded(F.sqrt(F.avg(F.col("_error") * F.col("_error"))), "root_mean_square_error"),
     )
+
+
+def forecast_bias_correction(raw: DataFrame) -> DataFrame:
+    """Temperature forecasts, less the mean error known for their location and lead time when they were made.
+
+    The observation of an hour is the first row extracted at or after it. Of
+    replays the last landed counts. Errors are summed per location, lead time
+    and extraction time first, so that the running totals pass over times, not
+    over rows; rows extracted later never change a correction.
+    """
+    known = raw.where(F.col("location").isNotNull() & F.col("date").isNotNull() & is_finite_value(F.col("temperature_2m")))
+    hour = Window.partitionBy("location", "date")
+    newest = hour.orderBy(F.desc("extracted_at"), F.desc("_ingest_seq"))
+    ahead = F.unix_micros("date") - ntz_micros(F.col("extracted_at"))
+    seen = F.when(ahead <= 0, F.struct("extracted_at", -F.col("_ingest_seq"), "temperature_2m"))
+    judged = known.select(
+        "location", "date", "extracted_at", "temperature_2m",
+        F.lag("extracted_at").over(newest).alias("_newer"),
+        F.min(seen).over(hour).alias("_seen"),
+        F.floor(ahead / F.lit(24.0 * HOUR_MICROS)).cast("int").alias("lead_days"),
+        (ahead > 0).alias("_forecast"),
+    )
+    forecasts = judged.where(F.col("_forecast") & ~F.col("extracted_at").eqNullSafe(F.col("_newer")))
+    group = ["location", "lead_days"]
+    errors = forecasts.where("_seen is not null").select(
+        *group, F.col("_seen.extracted_at").alias("extracted_at"), (F.col("temperature_2m") - F.col("_seen.temperature_2m")).alias("error")
+    )
+    asked = forecasts.select(*group, "extracted_at", F.lit(None).cast("double").alias("error"))
+    times = errors.unionByName(asked).groupBy(*group, "extracted_at").agg(F.sum("error").alias("total"), F.count("error").alias("errors"))
+    earlier = Window.partitionBy(*group).orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, -1)
+    past = times.select(
+        *group, "extracted_at", F.sum("total").over(earlier).alias("_total"), F.coalesce(F.sum("errors").over(earlier), F.lit(0)).alias("past_errors")
+    )
+    bias = F.when(F.col("past_errors") > 0, F.col("_total") / F.col("past_errors")).otherwise(0.0)
+    return forecasts.join(past, [*group, "extracted_at"]).select(
+        "location", "date", "extracted_at", "lead_days", "temperature_2m", "past_errors",
+        F.round(F.col("temperature_2m") - bias, 9).alias("corrected_temperature"),
+    )

@@ -140,6 +140,10 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.forecast_error_by_lead(_raw(spark, data_dir))
 
 
+def forecast_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.forecast_bias_correction(_raw(spark, data_dir))
+
+
 def replayed_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.replayed_batch_report(_raw(spark, data_dir))
 
@@ -520,6 +524,24 @@ VALUE_RANGE_CHECK_SQL = "\nUNION ALL\n".join(
     ]
 )
 
+FORECAST_BIAS_CORRECTION_SQL = """WITH known AS (
+    SELECT location, timezone('UTC', date) AS date, extracted_at, temperature_2m
+    FROM raw_weather
+    WHERE location IS NOT NULL AND date IS NOT NULL AND temperature_2m IS NOT NULL AND NOT isnan(temperature_2m)
+    QUALIFY row_number() OVER (PARTITION BY location, date, extracted_at ORDER BY _ingest_seq DESC) = 1),
+seen AS (
+    SELECT location, date, min(extracted_at) AS seen_at, arg_min(temperature_2m, extracted_at) AS truth
+    FROM known WHERE extracted_at >= date GROUP BY ALL),
+forecasts AS (
+    SELECT k.*, CAST(floor((epoch_us(k.date) - epoch_us(extracted_at)) / 86400000000) AS INTEGER) AS lead_days,
+           seen_at, temperature_2m - truth AS error
+    FROM known k LEFT JOIN seen s ON k.location = s.location AND k.date = s.date WHERE extracted_at < k.date)
+SELECT f.location, f.date, f.extracted_at, f.lead_days, f.temperature_2m, count(e.error) AS past_errors,
+       round(f.temperature_2m - coalesce(avg(e.error), 0), 9) AS corrected_temperature
+FROM forecasts f LEFT JOIN forecasts e
+  ON f.location = e.location AND f.lead_days = e.lead_days AND e.seen_at < f.extracted_at
+GROUP BY f.location, f.date, f.extracted_at, f.lead_days, f.temperature_2m"""
+
 FORECAST_ERROR_BY_LEAD_SQL = """WITH known AS (
     SELECT location, timezone('UTC', date) AS date, extracted_at, temperature_2m
     FROM raw_weather

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratolake.operators import conform, registry, star, versions
 from stratolake.plans import corrections, incremental, medallion, reports
 from stratolake.schemas import FORECAST_VARIABLES
-from stratolake.sources.lake import Lake
+from stratolake.sources.lake import BRONZE_TABLE, Lake
 from stratolake.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
@@ -21,6 +21,9 @@ VALUES = [*conform.SILVER_KEYS, *FORECAST_VARIABLES]
         (corrections.silver_version_history, corrections.SILVER_VERSION_HISTORY_SQL, ["valid_from_seq"]),
         (corrections.late_forecast_repair, corrections.LATE_FORECAST_REPAIR_SQL, ["location", "date"]),
         (corrections.registered_location_merge, corrections.REGISTERED_LOCATION_MERGE_SQL, ["location_id", "date"]),
+        (corrections.faulty_batch_withdrawal, corrections.FAULTY_BATCH_WITHDRAWAL_SQL, ["date_key", "location_name"]),
+        (corrections.validated_refresh, corrections.VALIDATED_REFRESH_SQL, ["_ingest_seq"]),
+        (reports.forecast_bias_correction, reports.FORECAST_BIAS_CORRECTION_SQL, ["location", "date", "extracted_at"]),
         (reports.forecast_error_by_lead, reports.FORECAST_ERROR_BY_LEAD_SQL, ["location", "lead_days"]),
     ],
 )
@@ -62,3 +65,15 @@ def test_padding_a_name_changes_nothing_and_no_row_is_lost(spark, odd_dir, lake_
     left_out = Lake(spark, lake_dir).read(*corrections.UNRESOLVED)
     assert left_out.columns == raw.columns
     assert left_out.count() + registry.resolve(raw, places).where("location_id is not null").count() == raw.count()
+
+
+def test_withdrawing_twice_changes_nothing_and_landing_again_restores(spark, odd_dir, lake_dir):
+    lake = Lake(spark, lake_dir)
+    before = star.daily_summary_by_name(medallion.silver_view(spark, odd_dir)).collect()
+    assert corrections.faulty_batch_withdrawal(spark, odd_dir, lake_base=lake_dir).count() > 0
+    faulty = (F.year("extracted_at") == 2025) & F.hour("extracted_at").between(12, 17)
+    assert corrections.withdraw(lake, faulty).count() == 0
+    assert lake.read(*BRONZE_TABLE).where(faulty).count() == 0
+    lake.write(lake.read(*corrections.WITHDRAWN), *BRONZE_TABLE, mode="append")
+    medallion.refresh_silver(lake)
+    assert sorted(map(str, star.daily_summary_by_name(medallion.read_silver(lake)).collect())) == sorted(map(str, before))
