@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratolake.functions.numeric import is_finite_value
+from stratolake.functions.numeric import is_finite_value, max_skipping_nan
 from stratolake.functions.time import date_key, utc_clock_time
 from stratolake.operators import conform
 from stratolake.operators import payloads as payload_ops
@@ -212,17 +212,23 @@ def streaming_quality_counts(spark: SparkSession, data_dir: str, lake_base: str
 
 
 def late_row_daily_summary(source: DataFrame, watermark: str = "2 days") -> DataFrame:
-    """Daily summaries per location by event time; rows arriving after the
-    watermark has passed their day are dropped by the stateful aggregate."""
-    rows = source.where(F.col("location").isNotNull() & F.col("date").isNotNull())
+    """Daily summaries per location by event time, over the last-landed row of each hour.
+
+    Both states are kept until the watermark has passed the day: one row per
+    hour, which later rows replace, then the day. Rows that arrive after that
+    are dropped.
+    """
+    rows = source.where(F.col("location").isNotNull() & F.col("date").isNotNull()).withWatermark("date", watermark)
+    day = F.window("date", "1 day").alias("day")
+    values = F.struct("temperature_2m", "precipitation")
+    hours = rows.groupBy(day, "location", F.unix_micros("date").alias("hour")).agg(F.max_by(values, "_ingest_seq").alias("row"))
     return (
-        rows.withWatermark("date", watermark)
-        .groupBy(F.window("date", "1 day").alias("day"), "location")
+        hours.groupBy(F.window("day", "1 day").alias("day"), "location")
         .agg(
             F.count(F.lit(1)).alias("hours"),
-            F.max("temperature_2m").alias("max_temperature"),
-            F.min("temperature_2m").alias("min_temperature"),
-            F.sum("precipitation").alias("total_precipitation"),
+            max_skipping_nan(F.col("row.temperature_2m")).alias("max_temperature"),
+            F.min("row.temperature_2m").alias("min_temperature"),
+            F.sum("row.precipitation").alias("total_precipitation"),
         )
         .select(F.to_date(utc_clock_time(F.col("day.start"))).alias("day"), "location", "hours",
                 "max_temperature", "min_temperature", "total_precipitation")

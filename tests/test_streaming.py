@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from stratolake.operators import conform
 from stratolake.plans import ingest, medallion, reports
+from stratolake.sources.lake import Lake
+from stratolake.sources.tables import read_table
 from stratolake.streaming import jobs
 from tests.oracle import assert_same_rows
 
@@ -33,9 +38,6 @@ def test_streaming_freshness_equals_batch(spark, small_dir, lake_dir):
 
 
 def test_a_micro_batch_writes_only_the_keys_it_changed(spark, odd_dir, lake_dir, tmp_path):
-    from pyspark.sql import functions as F
-    from stratolake.sources.lake import Lake
-
     raw, lake = spark.read.parquet(f"{odd_dir}/raw_weather.parquet"), Lake(spark, lake_dir)
     first = raw.where("extracted_at < '2024-06-01'")
     parts = str(tmp_path / "parts")
@@ -61,7 +63,6 @@ def test_streaming_payloads_and_bodies_equal_batch(spark, small_dir, lake_dir, t
 
 
 def test_revision_alerts_against_brute_force(spark, small_dir, lake_dir):
-    from stratolake.sources.tables import read_table
 
     raw = read_table(spark, small_dir, "raw_weather").toPandas()
     raw = raw[raw.location.notna() & raw.date.notna() & raw.temperature_2m.notna()].sort_values("_ingest_seq")
@@ -79,7 +80,6 @@ def test_revision_alerts_against_brute_force(spark, small_dir, lake_dir):
 def test_later_rows_that_arrive_first_correct_the_alerts(spark, lake_dir):
     from datetime import datetime
 
-    from stratolake.sources.lake import Lake
 
     hour, lake = datetime(2024, 5, 1, 12), Lake(spark, lake_dir)
     landed = lambda *rows: spark.createDataFrame(
@@ -110,3 +110,25 @@ def test_a_table_of_part_files_streams_like_one_file(spark, small_dir, tmp_path)
     jobs.run_to_completion(writer, f"{tmp_path}/checkpoint")
     jobs.run_to_completion(writer, f"{tmp_path}/checkpoint")
     assert spark.read.parquet(f"{tmp_path}/out").count() == 600
+
+
+def test_finalised_days_count_each_hour_once_and_drop_later_rows(spark, small_dir, lake_dir, tmp_path):
+    raw = read_table(spark, small_dir, "raw_weather").where("location is not null and date is not null")
+    landing = str(tmp_path / "landing")
+    raw.coalesce(1).write.parquet(landing)
+    run = lambda lake: jobs.run_to_completion(
+        jobs.late_row_daily_summary(spark.readStream.schema(raw.schema).parquet(landing)).writeStream.outputMode("append")
+        .format("parquet").option("path", lake.path("gold", "days")), lake.path("_checkpoints", "days")
+    )
+    lake = Lake(spark, lake_dir)
+    run(lake)
+    stored = lambda: {(r.day, r.location): r.hours for r in lake.read("gold", "days").collect()}
+    first = stored()
+    hours = conform.silver(raw).groupBy(F.to_date("date").alias("day"), "location").count()
+    everything = {(r.day, r.location): r["count"] for r in hours.collect()}
+    last_day = max(day for day, _ in first)
+    assert first == {k: n for k, n in everything.items() if k[0] <= last_day} and len(first) > 0.9 * len(everything)
+    late = raw.where("date < '2025-01-01'").limit(50).withColumn("location", F.lit("made up for this test"))
+    late.coalesce(1).write.mode("append").parquet(landing)
+    run(lake)
+    assert "made up for this test" not in {place for _, place in stored()}
