@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratolake.functions.numeric import is_finite_value, max_skipping_nan
+from stratolake.functions.numeric import is_finite_value
 from stratolake.functions.time import date_key, utc_clock_time
 from stratolake.operators import conform
 from stratolake.operators import payloads as payload_ops
@@ -214,24 +214,26 @@ def streaming_quality_counts(spark: SparkSession, data_dir: str, lake_base: str
 def late_row_daily_summary(source: DataFrame, watermark: str = "2 days") -> DataFrame:
     """Daily summaries per location by event time, over the last-landed row of each hour.
 
-    Both states are kept until the watermark has passed the day: one row per
-    hour, which later rows replace, then the day. Rows that arrive after that
-    are dropped.
+    The state holds one entry per day and location, with the values landed for
+    it, until the watermark has passed the day. Rows that arrive after that
+    are dropped. Revised hours are told apart only once, when the day is final.
     """
     rows = source.where(F.col("location").isNotNull() & F.col("date").isNotNull()).withWatermark("date", watermark)
-    day = F.window("date", "1 day").alias("day")
-    values = F.struct("temperature_2m", "precipitation")
-    hours = rows.groupBy(day, "location", F.unix_micros("date").alias("hour")).agg(F.max_by(values, "_ingest_seq").alias("row"))
-    return (
-        hours.groupBy(F.window("day", "1 day").alias("day"), "location")
-        .agg(
-            F.count(F.lit(1)).alias("hours"),
-            max_skipping_nan(F.col("row.temperature_2m")).alias("max_temperature"),
-            F.min("row.temperature_2m").alias("min_temperature"),
-            F.sum("row.precipitation").alias("total_precipitation"),
-        )
-        .select(F.to_date(utc_clock_time(F.col("day.start"))).alias("day"), "location", "hours",
-                "max_temperature", "min_temperature", "total_precipitation")
+    value = F.struct(F.unix_micros("date").alias("hour"), "_ingest_seq", "temperature_2m", "precipitation")
+    days = rows.groupBy(F.window("date", "1 day").alias("day"), "location").agg(F.sort_array(F.collect_list(value)).alias("landed"))
+    # In order of hour and landing, an hour's last row is the one before another hour.
+    following = F.expr("transform(landed, (row, i) -> get(landed, i + 1).hour)")
+    last = F.filter(F.arrays_zip("landed", following.alias("next")), lambda r: ~r["landed"]["hour"].eqNullSafe(r["next"]))
+    hours = days.select("day", "location", F.transform(last, lambda r: r["landed"]).alias("hours"))
+    temperatures = F.col("hours.temperature_2m")
+    rain = F.filter("hours.precipitation", lambda p: p.isNotNull())
+    return hours.select(
+        F.to_date(utc_clock_time(F.col("day.start"))).alias("day"),
+        "location",
+        F.size("hours").cast("long").alias("hours"),
+        F.coalesce(F.array_max(F.filter(temperatures, lambda t: ~F.isnan(t))), F.array_max(temperatures)).alias("max_temperature"),
+        F.array_min(temperatures).alias("min_temperature"),
+        F.when(F.size(rain) > 0, F.aggregate(rain, F.lit(0.0), lambda total, p: total + p)).alias("total_precipitation"),
     )
 
 
