@@ -9,6 +9,8 @@ from stratolake.operators import conform
 from stratolake.operators.revisions import normalized_name
 from stratolake.schemas import FORECAST_VARIABLES
 
+# The rows of one text are joined in so many parts, since a single location may hold a tenth of all rows.
+PARTS_OF_A_TEXT = 64
 MERGED_COLUMNS = ("location_id", "location_name", "date", *FORECAST_VARIABLES, "extracted_at")
 
 
@@ -33,7 +35,10 @@ def resolve(raw: DataFrame, locations: DataFrame) -> DataFrame:
     Only the different texts are resolved, not every row.
     """
     known = meanings(raw.select(F.col("location").alias("text")).where("text is not null").distinct(), locations)
-    return raw.join(known, raw["location"] == known["text"], "left").drop("text")
+    known = known.select("*", F.explode(F.sequence(F.lit(0), F.lit(PARTS_OF_A_TEXT - 1))).alias("_known_part"))
+    rows = raw.withColumn("_part", F.pmod("_ingest_seq", F.lit(PARTS_OF_A_TEXT)).cast("int"))
+    same = (rows["location"] == known["text"]) & (rows["_part"] == known["_known_part"])
+    return rows.join(known, same, "left").drop("text", "_part", "_known_part")
 
 
 def merge_by_location(resolved: DataFrame) -> DataFrame:
