@@ -27,10 +27,21 @@ def _keyed(raw: DataFrame) -> DataFrame:
 
 
 def forecast_revision_count(raw: DataFrame) -> DataFrame:
-    return _keyed(raw).groupBy("location", "date").agg(
-        F.countDistinct("extracted_at").alias("runs"),
+    """Runs, rows and different temperatures per location and hour.
+
+    A value counts where it differs from the one before it in sorted order, so
+    every row is shuffled once, not once for each kind of value.
+    """
+    hour = Window.partitionBy("location", "date")
+    opens = lambda name: F.col(name).isNotNull() & ~F.col(name).eqNullSafe(F.lag(name).over(hour.orderBy(name)))
+    rows = _keyed(raw).select(
+        "location", "date", "extracted_at",
+        opens("extracted_at").alias("_new_run"), opens("temperature_2m").alias("_new_temperature"),
+    )
+    return rows.groupBy("location", "date").agg(
+        F.count_if("_new_run").alias("runs"),
         F.count(F.lit(1)).alias("row_count"),
-        F.countDistinct("temperature_2m").alias("distinct_temperatures"),
+        F.count_if("_new_temperature").alias("distinct_temperatures"),
         F.min("extracted_at").alias("first_extracted_at"),
         F.max("extracted_at").alias("last_extracted_at"),
     )
