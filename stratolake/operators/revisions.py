@@ -242,9 +242,11 @@ def forecast_bias_correction(raw: DataFrame) -> DataFrame:
     The observation of an hour is the first row extracted at or after it. Of
     replays the last landed counts. Errors are summed per location, lead time
     and extraction time first, so that the running totals pass over times, not
-    over rows; rows extracted later never change a correction.
+    over rows; rows extracted later never change a correction. The errors and
+    the corrected rows come from one shuffle on the hour.
     """
     known = raw.where(F.col("location").isNotNull() & F.col("date").isNotNull() & is_finite_value(F.col("temperature_2m")))
+    known = known.select("location", "date", "extracted_at", "_ingest_seq", "temperature_2m").repartition("location", "date")
     hour = Window.partitionBy("location", "date")
     newest = hour.orderBy(F.desc("extracted_at"), F.desc("_ingest_seq"))
     ahead = F.unix_micros("date") - ntz_micros(F.col("extracted_at"))
@@ -258,11 +260,11 @@ def forecast_bias_correction(raw: DataFrame) -> DataFrame:
     )
     forecasts = judged.where(F.col("_forecast") & ~F.col("extracted_at").eqNullSafe(F.col("_newer")))
     group = ["location", "lead_days"]
-    errors = forecasts.where("_seen is not null").select(
-        *group, F.col("_seen.extracted_at").alias("extracted_at"), (F.col("temperature_2m") - F.col("_seen.temperature_2m")).alias("error")
-    )
-    asked = forecasts.select(*group, "extracted_at", F.lit(None).cast("double").alias("error"))
-    times = errors.unionByName(asked).groupBy(*group, "extracted_at").agg(F.sum("error").alias("total"), F.count("error").alias("errors"))
+    # A forecast asks for the errors known at its extraction; its own error is known from its observation on.
+    asked = F.struct("extracted_at", F.lit(None).cast("double").alias("error"))
+    known_error = F.struct(F.col("_seen.extracted_at").alias("extracted_at"), (F.col("temperature_2m") - F.col("_seen.temperature_2m")).alias("error"))
+    moments = forecasts.select(*group, F.inline(F.array(asked, known_error))).where("extracted_at is not null")
+    times = moments.groupBy(*group, "extracted_at").agg(F.sum("error").alias("total"), F.count("error").alias("errors"))
     earlier = Window.partitionBy(*group).orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, -1)
     past = times.select(
         *group, "extracted_at", F.sum("total").over(earlier).alias("_total"), F.coalesce(F.sum("errors").over(earlier), F.lit(0)).alias("past_errors")

@@ -45,6 +45,13 @@ def test_revisions_are_counted_without_copies_of_the_rows(spark, small_dir):
     assert "Expand" not in plan and plan.count("Exchange") == 1
 
 
+def test_a_bias_and_what_it_corrects_share_one_shuffle_of_the_rows(spark, small_dir):
+    corrected = revisions.forecast_bias_correction(read_table(spark, small_dir, "raw_weather"))
+    corrected.collect()
+    final = plan_of(corrected).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
 def test_the_stream_remembers_days_not_hours(spark, small_dir, lake_dir):
     source = jobs.table_stream(spark, small_dir, "raw_weather", read_table(spark, small_dir, "raw_weather").schema)
     lake = Lake(spark, lake_dir)
