@@ -8,7 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from stratolake.operators import conform, registry, revisions, series
+from stratolake.operators import conform, models, registry, revisions, series
 from stratolake.session import configure
 from stratolake.sources.lake import Lake
 from stratolake.sources.tables import read_table
@@ -52,6 +52,19 @@ def test_a_bias_and_what_it_corrects_share_one_shuffle_of_the_rows(spark, small_
     assert final.count("FileScan") == 1 and "ReusedExchange" in final
 
 
+def test_climate_clusters_pass_over_the_hours_once(spark, small_dir):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    silver = conform.silver(read_table(spark, small_dir, "raw_weather")).localCheckpoint()
+    assert models.location_climate_clusters(silver.mapInArrow(counted, silver.schema)).count() > 0
+    assert passed.value <= 2 * silver.count()  # for the months, and for the means over them
+
+
 def test_the_stream_remembers_days_not_hours(spark, small_dir, lake_dir):
     source = jobs.table_stream(spark, small_dir, "raw_weather", read_table(spark, small_dir, "raw_weather").schema)
     lake = Lake(spark, lake_dir)
