@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -65,6 +66,24 @@ def test_climate_clusters_pass_over_the_hours_once(spark, small_dir):
     assert passed.value <= 2 * silver.count()  # for the months, and for the means over them
 
 
+def test_stored_silver_keeps_the_hours_of_a_day_together(spark, small_dir):
+    raw = read_table(spark, small_dir, "raw_weather")
+    silver = conform.silver(raw, keep_sequence=True, by_day=True)
+    assert plan_of(silver).count("Exchange") == 1
+    parts = silver.where("date is not null").select("location", F.to_date("date").alias("day"), F.spark_partition_id().alias("part"))
+    assert parts.groupBy("location", "day").agg(F.countDistinct("part").alias("parts")).where("parts > 1").isEmpty()
+    assert sorted(map(str, silver.collect())) == sorted(map(str, conform.silver(raw, keep_sequence=True).collect()))
+
+
+def test_a_table_is_replaced_from_itself_without_a_checkpoint(spark, lake_dir):
+    lake = Lake(spark, lake_dir)
+    lake.write(spark.range(100), "bronze", "numbers")
+    checkpoints = lambda: set(glob.glob(spark.sparkContext.getCheckpointDir().removeprefix("file:") + "/rdd-*"))
+    before = checkpoints()
+    lake.replace(lake.read("bronze", "numbers").where("id < 10"), "bronze", "numbers")
+    assert lake.read("bronze", "numbers").count() == 10 and checkpoints() == before
+
+
 def test_the_stream_remembers_days_not_hours(spark, small_dir, lake_dir):
     source = jobs.table_stream(spark, small_dir, "raw_weather", read_table(spark, small_dir, "raw_weather").schema)
     lake = Lake(spark, lake_dir)
