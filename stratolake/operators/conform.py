@@ -70,9 +70,21 @@ def keep_last(df: DataFrame, keys: list[str] | tuple[str, ...], order_by: str =
     return df.withColumn("_keep_rank", rank).where(F.col("_keep_rank") == 1).drop("_keep_rank")
 
 
+def keep_last_hours(rows: DataFrame) -> DataFrame:
+    """The last-landed whole row per (location, date), after one shuffle by location and day.
+
+    Rows are sorted once they are shuffled, not in the task that scans them, so
+    its memory does not follow the number of rows in a stored file. The hours
+    of a day stay together, so they compress better.
+    """
+    # As a key too, the day changes no group, but lets the window take the rows as they are dealt.
+    dealt = rows.withColumn("_date", F.to_date("date")).repartition("location", "_date")
+    return keep_last(dealt, [*SILVER_KEYS, "_date"]).drop("_date")
+
+
 def dedup_keep_last(raw: DataFrame) -> DataFrame:
     """Keep-last per (location, date) over stored values, without casting."""
-    return keep_last(raw, list(SILVER_KEYS))
+    return keep_last_hours(raw)
 
 
 def silver(bronze: DataFrame, keep_sequence: bool = False, by_day: bool = False) -> DataFrame:
@@ -84,10 +96,7 @@ def silver(bronze: DataFrame, keep_sequence: bool = False, by_day: bool = False)
     hours stay together: they compress better, and a daily summary of the
     result is reduced before it is shuffled.
     """
-    rows, keys = conform_schema(bronze), list(SILVER_KEYS)
-    if by_day:
-        # As a key too, the day changes no group, but lets the window take the rows as they are dealt.
-        rows, keys = rows.withColumn("_day", F.to_date("date")).repartition("location", "_day"), [*keys, "_day"]
-    winners = keep_last(rows, keys)
+    rows = conform_schema(bronze)
+    winners = keep_last_hours(rows) if by_day else keep_last(rows, SILVER_KEYS)
     columns = (["_ingest_seq"] if keep_sequence else []) + list(SILVER_COLUMNS)
     return winners.select(*columns)

@@ -75,6 +75,15 @@ def test_stored_silver_keeps_the_hours_of_a_day_together(spark, small_dir):
     assert sorted(map(str, silver.collect())) == sorted(map(str, conform.silver(raw, keep_sequence=True).collect()))
 
 
+def sorts_only_after_one_shuffle(frame) -> bool:
+    plan = plan_of(frame)  # its last step comes first
+    return plan.count("Exchange") == 1 and plan.rindex("Sort") < plan.index("Exchange")
+
+
+def test_the_last_rows_are_not_sorted_before_they_are_shuffled(spark, small_dir):
+    assert sorts_only_after_one_shuffle(conform.dedup_keep_last(read_table(spark, small_dir, "raw_weather")))
+
+
 def test_a_table_is_replaced_from_itself_without_a_checkpoint(spark, lake_dir):
     lake = Lake(spark, lake_dir)
     lake.write(spark.range(100), "bronze", "numbers")
