@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratolake.operators import conform, models, registry, revisions, series
+from stratolake.plans import reports
 from stratolake.session import configure
 from stratolake.sources.lake import Lake
 from stratolake.sources.tables import read_table
@@ -84,6 +85,11 @@ def test_the_last_rows_are_not_sorted_before_they_are_shuffled(spark, small_dir)
     assert sorts_only_after_one_shuffle(conform.dedup_keep_last(read_table(spark, small_dir, "raw_weather")))
 
 
+def test_a_filled_series_sorts_no_row_in_the_task_that_scans_it(spark, small_dir):
+    plan = plan_of(reports.forward_fill_measures(spark, small_dir))
+    assert plan.rindex("Sort") < plan.rindex("Exchange")
+
+
 def test_a_table_is_replaced_from_itself_without_a_checkpoint(spark, lake_dir):
     lake = Lake(spark, lake_dir)
     lake.write(spark.range(100), "bronze", "numbers")
