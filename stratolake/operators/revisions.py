@@ -62,7 +62,9 @@ def forecast_revision_spread(raw: DataFrame) -> DataFrame:
 def replayed_batch_report(raw: DataFrame) -> DataFrame:
     """Sets of rows equal in every column but ``_ingest_seq`` (null = null, NaN = NaN)."""
     others = [c for c in raw.columns if c != "_ingest_seq"]
-    copies = raw.groupBy(*others).agg(
+    # Nearly all rows differ, so they are dealt as they are, each day of a location to one task, and only then grouped.
+    dealt = raw.withColumn("_date", F.to_date("date")).repartition("location", "_date")
+    copies = dealt.groupBy(*others, "_date").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("_ingest_seq").alias("first_seq"),
         F.max("_ingest_seq").alias("last_seq"),

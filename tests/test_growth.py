@@ -90,6 +90,11 @@ def test_a_filled_series_sorts_no_row_in_the_task_that_scans_it(spark, small_dir
     assert plan.rindex("Sort") < plan.rindex("Exchange")
 
 
+def test_replayed_rows_are_grouped_after_the_shuffle(spark, small_dir):
+    plan = plan_of(revisions.replayed_batch_report(read_table(spark, small_dir, "raw_weather")))
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_a_table_is_replaced_from_itself_without_a_checkpoint(spark, lake_dir):
     lake = Lake(spark, lake_dir)
     lake.write(spark.range(100), "bronze", "numbers")
