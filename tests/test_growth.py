@@ -95,6 +95,16 @@ def test_replayed_rows_are_grouped_after_the_shuffle(spark, small_dir):
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
 
 
+def test_rows_for_two_partitions_are_written_without_a_sort(spark, tmp_path):
+    configure(spark)
+    spark.sql(f"CREATE TABLE halves (id BIGINT, part BIGINT) USING parquet PARTITIONED BY (part) LOCATION '{tmp_path}/halves'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO halves SELECT id, id % 2 FROM range(10)").first()[0]
+    finally:
+        spark.sql("DROP TABLE halves")
+    assert "Insert" in plan and "Sort" not in plan
+
+
 def test_a_table_is_replaced_from_itself_without_a_checkpoint(spark, lake_dir):
     lake = Lake(spark, lake_dir)
     lake.write(spark.range(100), "bronze", "numbers")
