@@ -149,7 +149,7 @@ def unregistered_rows(raw: DataFrame, locations: DataFrame) -> DataFrame:
 def forecast_as_of(raw: DataFrame, cutoff: str) -> DataFrame:
     """Silver as it stood when only rows extracted up to ``cutoff`` existed."""
     seen = raw.where(F.col("extracted_at") <= F.lit(cutoff).cast("timestamp_ntz"))
-    return conform.silver(seen)
+    return conform.silver(seen, by_day=True)
 
 
 def null_nan_profile(raw: DataFrame) -> DataFrame:

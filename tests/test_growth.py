@@ -105,6 +105,10 @@ def test_rows_for_two_partitions_are_written_without_a_sort(spark, tmp_path):
     assert "Insert" in plan and "Sort" not in plan
 
 
+def test_a_past_state_is_not_sorted_before_it_is_shuffled(spark, small_dir):
+    assert sorts_only_after_one_shuffle(revisions.forecast_as_of(read_table(spark, small_dir, "raw_weather"), "2025-01-01"))
+
+
 def test_a_table_is_replaced_from_itself_without_a_checkpoint(spark, lake_dir):
     lake = Lake(spark, lake_dir)
     lake.write(spark.range(100), "bronze", "numbers")
