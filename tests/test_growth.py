@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratolake.operators import conform, models, registry, revisions, series
-from stratolake.plans import reports
+from stratolake.plans import incremental, reports
 from stratolake.session import configure
 from stratolake.sources.lake import Lake
 from stratolake.sources.tables import read_table
@@ -109,6 +109,21 @@ def test_a_past_state_is_not_sorted_before_it_is_shuffled(spark, small_dir):
     assert sorts_only_after_one_shuffle(revisions.forecast_as_of(read_table(spark, small_dir, "raw_weather"), "2025-01-01"))
 
 
+class KeptFrames(Lake):
+    """Keeps the frame that it is asked to write instead of writing it."""
+
+    def write(self, df, *table, **kwargs):
+        self.frame = df
+
+    replace = write
+
+
+def test_silver_by_day_is_not_sorted_before_it_is_shuffled(spark, small_dir, lake_dir):
+    lake = KeptFrames(spark, lake_dir)
+    incremental.write_silver_by_day(lake, read_table(spark, small_dir, "raw_weather"))
+    assert sorts_only_after_one_shuffle(lake.frame)
+
+
 def test_a_table_is_replaced_from_itself_without_a_checkpoint(spark, lake_dir):
     lake = Lake(spark, lake_dir)
     lake.write(spark.range(100), "bronze", "numbers")
