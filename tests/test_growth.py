@@ -124,6 +124,14 @@ def test_silver_by_day_is_not_sorted_before_it_is_shuffled(spark, small_dir, lak
     assert sorts_only_after_one_shuffle(lake.frame)
 
 
+def test_merged_hours_are_not_sorted_before_they_are_shuffled(spark, small_dir, lake_dir):
+    raw = read_table(spark, small_dir, "raw_weather")
+    incremental.write_silver_by_day(Lake(spark, lake_dir), raw.where("_ingest_seq % 2 = 0"))
+    lake = KeptFrames(spark, lake_dir)
+    incremental.merge_into_silver(lake, raw.where("_ingest_seq % 2 = 1"))
+    assert sorts_only_after_one_shuffle(lake.frame)
+
+
 def test_a_table_is_replaced_from_itself_without_a_checkpoint(spark, lake_dir):
     lake = Lake(spark, lake_dir)
     lake.write(spark.range(100), "bronze", "numbers")
